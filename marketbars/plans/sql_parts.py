@@ -119,3 +119,30 @@ def month_filter(column: str, month: str) -> str:
     """SQL predicate: ``column`` falls in the YYYY-MM month."""
     return (f"{column} >= DATE '{month}-01' "
             f"AND {column} <= last_day(DATE '{month}-01')")
+
+
+_CTE_NAMES = ("staged", "groups", "opens", "closes", "daily", "changes", "changed", "summary")
+
+
+def summary_ctes(source: str, suffix: str) -> str:
+    """Staging and summary CTEs over ``source`` (rows with key and the bar
+    columns), every CTE name suffixed so two summaries fit in one query."""
+    import re
+    text = STAGED_BODY.format(source=source) + "," + DAILY_BODY
+    for name in _CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", f"{name}_{suffix}", text)
+    return text
+
+
+LOADED_KEYED_CTE = KEYED_CTE + """,
+csv_files AS (
+  SELECT path, TRY_CAST(regexp_extract(path, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS load_date,
+         modified_at
+  FROM file_drops WHERE path LIKE '%.csv'
+),
+loaded AS (SELECT load_date, min(last_modified_date) AS loaded_at FROM load_ledger GROUP BY load_date),
+raw AS (
+  SELECT k.* FROM keyed k
+  WHERE k.source_file IN (SELECT f.path FROM csv_files f JOIN loaded l USING (load_date)
+                          WHERE f.modified_at <= l.loaded_at)
+)"""
