@@ -30,5 +30,6 @@ def key_text(isin="isin", date="date", time="time") -> Column:
 
 
 def record_key(isin="isin", date="date", time="time") -> Column:
-    """SHA-1 of the UTF-8 key text as 40 lower-case hex digits."""
-    return F.sha1(F.encode(key_text(isin, date, time), "UTF-8"))
+    """SHA-1 of the UTF-8 key text as 40 lower-case hex digits (a string casts
+    to its UTF-8 bytes)."""
+    return F.sha1(key_text(isin, date, time).cast("binary"))

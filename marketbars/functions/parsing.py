@@ -23,10 +23,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _day_of(text: Column) -> Column:
+    """Date of a text already known to be dddd-dd-dd; NULL for an impossible day.
+
+    Spark's own string-to-date cast is a hand-written parser, far cheaper per
+    row than a pattern-based formatter; the regular expression in front of it
+    makes it exactly as strict as ``yyyy-MM-dd``.
+    """
+    return text.try_cast("date")
+
+
 def valid_date_text(c) -> Column:
     """True when the text is YYYY-MM-DD naming a real calendar day; NULL stays NULL."""
     c = _col(c)
-    return c.rlike(DATE_TEXT_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return c.rlike(DATE_TEXT_PATTERN) & _day_of(c).isNotNull()
 
 
 def valid_time_text(c) -> Column:
@@ -37,7 +47,7 @@ def valid_time_text(c) -> Column:
 def parse_date(c) -> Column:
     """The trading day as a date; NULL for NULL or invalid text."""
     c = _col(c)
-    return F.when(valid_date_text(c), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), _day_of(c))
 
 
 def parse_time(c) -> Column:
@@ -53,8 +63,8 @@ def parse_time(c) -> Column:
 
 def folder_day(path) -> Column:
     """The load day named by the leading YYYY-MM-DD/ folder of an object path."""
-    day = F.regexp_extract(_col(path), FOLDER_DAY_PATTERN, 1)
-    return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+    path = _col(path)
+    return F.when(path.rlike(FOLDER_DAY_PATTERN), _day_of(F.substring(path, 1, 10)))
 
 
 def is_csv_path(path) -> Column:

@@ -17,6 +17,22 @@ from marketbars.schema import BAR_COLUMNS
 TABLE_NAMES = ("minute_bars", "file_drops", "load_ledger", "backfill_requests")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    A Parquet file is split by row group, so a small table written as one row
+    group scans in a single task and every per-row expression after it runs
+    serially.  Such a scan is redistributed round-robin; a scan that already
+    has enough splits (any large table) is left alone, so no shuffle is added
+    where the data is big.  Rows are spread by a hash of all their columns,
+    which needs no sort (unlike round-robin) and is deterministic on retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,7 +50,7 @@ class MarketTables:
     @property
     def minute_bars(self) -> DataFrame:
         """Delivered bar lines, columns in CSV order plus ``source_file``."""
-        return self.read("minute_bars").select(*BAR_COLUMNS, "source_file")
+        return spread(self.read("minute_bars").select(*BAR_COLUMNS, "source_file"))
 
     @property
     def file_drops(self) -> DataFrame:
