@@ -41,20 +41,20 @@ def duplicate_summary(keyed: DataFrame) -> DataFrame:
 
 
 def key_conflicts(keyed: DataFrame) -> DataFrame:
-    """Keys delivered with at least two different versions, across all files and days."""
-    per_version_file = _versions(keyed, ["source_file", "load_date"])
-    versions = (per_version_file.groupBy("key", *BAR_COLUMNS)
-                .agg(F.sum("_n").alias("_rows"))
-                .groupBy("key")
-                .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-                .where(F.col("n_versions") >= 2))
-    files = (per_version_file.select("key", "source_file", "load_date").distinct()
-             .join(versions.select("key"), "key", "left_semi")
-             .groupBy("key")
-             .agg(F.count(F.lit(1)).alias("n_files"),
-                  F.count_distinct("load_date").alias("n_load_days")))
-    return versions.join(files, "key").select("key", "n_rows", "n_versions", "n_files",
-                                              "n_load_days")
+    """Keys delivered with at least two different versions, across all files and days.
+
+    One chain over one scan: exact repeats within a file collapse first
+    (partial aggregation before the shuffle), then each key counts its
+    versions (NULLs equal), files and load days.
+    """
+    per_file = keyed.groupBy("key", "source_file", *BAR_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (per_file.groupBy("key")
+            .agg(F.sum("_n").alias("n_rows"),
+                 F.count_distinct(F.struct(*BAR_COLUMNS)).alias("n_versions"),
+                 F.count_distinct("source_file").alias("n_files"),
+                 F.count_distinct(folder_day("source_file")).alias("n_load_days"))
+            .where(F.col("n_versions") >= 2))
 
 
 def case_collisions(keyed: DataFrame) -> DataFrame:

@@ -65,11 +65,10 @@ def refresh_models(wh: Warehouse) -> bool:
     is NULL.  The whole summary is replaced because a late day changes each
     security's next row, which may sit in any later month.
     """
-    wh.replace_staged(staging.stage_bars(wh.raw()))
-    staged = wh.staged()
-    if not staging.check_not_null(staged):
+    null_isin = wh.replace_staged(staging.stage_bars(wh.raw()))
+    if null_isin:
         return False
-    wh.replace_summary(daily.daily_summary(staged))
+    wh.replace_summary(daily.daily_summary(wh.staged()))
     return True
 
 
@@ -81,8 +80,27 @@ def append_day(wh: Warehouse, lines: DataFrame) -> int:
     return n_rows
 
 
+@dataclass
+class LoadContext:
+    """What a run already knows: loaded days and CSV files per folder day.
+
+    A backfill or replay looks both up once for all its days instead of once
+    per day; the run keeps ``loaded`` current as it records days.
+    """
+    loaded: set
+    csv_counts: dict
+
+    @staticmethod
+    def of(wh: Warehouse, drop: Drop, days) -> "LoadContext":
+        days = list(days)
+        counts = (drop.csv_files(days).groupBy(folder_day("path").alias("d"))
+                  .agg(F.count(F.lit(1)).alias("n")).collect()) if days else []
+        return LoadContext(wh.loaded_days(), {r.d: r.n for r in counts})
+
+
 def load_day(wh: Warehouse, drop: Drop, day,
-             after_append: Optional[Callable[[object], None]] = None) -> DayLoad:
+             after_append: Optional[Callable[[object], None]] = None,
+             context: Optional[LoadContext] = None) -> DayLoad:
     """Load one folder day unless the ledger holds it, refresh, then record it.
 
     The ledger row is written last and only after a passing refresh; a crash
@@ -90,9 +108,11 @@ def load_day(wh: Warehouse, drop: Drop, day,
     repeated rows.  ``after_append`` is called between the append and the
     refresh (for instrumentation).
     """
-    if wh.is_loaded(day):
+    if context is None:
+        context = LoadContext.of(wh, drop, [day])
+    if day in context.loaded:
         return DayLoad(day, ALREADY_LOADED)
-    n_files = drop.csv_files([day]).count()
+    n_files = context.csv_counts.get(day, 0)
     if n_files == 0:
         return DayLoad(day, NO_DATA)
     n_rows = append_day(wh, drop.lines([day]))
@@ -101,6 +121,7 @@ def load_day(wh: Warehouse, drop: Drop, day,
     if not refresh_models(wh):
         return DayLoad(day, CHECK_FAILED, n_files, n_rows)
     wh.mark_loaded(day)
+    context.loaded.add(day)
     return DayLoad(day, LOADED, n_files, n_rows)
 
 
@@ -127,12 +148,13 @@ def backfill(wh: Warehouse, drop: Drop, days: list,
     stops and later days not already loaded are reported ``not_attempted``."""
     out = []
     failed = False
+    context = LoadContext.of(wh, drop, [d for d, _ in days])
     for day, month in days:
         if failed:
-            status = ALREADY_LOADED if wh.is_loaded(day) else NOT_ATTEMPTED
+            status = ALREADY_LOADED if day in context.loaded else NOT_ATTEMPTED
             out.append((day, month, status, 0, 0))
             continue
-        result = load_day(wh, drop, day, after_append)
+        result = load_day(wh, drop, day, after_append, context)
         failed = result.status == CHECK_FAILED
         out.append((day, month, result.status, result.n_files, result.n_rows))
     return out
@@ -147,4 +169,6 @@ def folder_days(drop: Drop) -> list:
 
 def replay(wh: Warehouse, drop: Drop) -> list:
     """Load every folder day in date order, one day at a time."""
-    return [load_day(wh, drop, day) for day in folder_days(drop)]
+    days = folder_days(drop)
+    context = LoadContext.of(wh, drop, days)
+    return [load_day(wh, drop, day, context=context) for day in days]

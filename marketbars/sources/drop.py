@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.functions.parsing import folder_day, is_csv_path
 from marketbars.schema import BAR_COLUMNS, RAW_LINE_SCHEMA
@@ -127,7 +128,7 @@ class FolderDrop(Drop):
             paths = [p for p in paths if _exists(self.spark, p)]
             if not paths:
                 return self.spark.createDataFrame(
-                    [], RAW_LINE_SCHEMA.add("source_file", "string"))
+                    [], StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())]))
         return self.read_paths(paths)
 
     def lines_of_year(self, year: int) -> DataFrame:

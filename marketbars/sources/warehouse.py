@@ -25,7 +25,7 @@ from marketbars.operators.bars import REJECT_OUTPUT
 from marketbars.operators.daily import with_month
 from marketbars.schema import (LEDGER_SCHEMA, RAW_COLUMNS, RAW_LINE_SCHEMA, STAGED_COLUMNS,
                                SUMMARY_COLUMNS)
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 
 def _raw_schema() -> StructType:
@@ -36,13 +36,13 @@ def _raw_schema() -> StructType:
 
 
 def _summary_schema() -> StructType:
-    from pyspark.sql.types import DoubleType, LongType
     types = {"isin": StringType(), "date": DateType(), "traded_volume": LongType()}
     return StructType([StructField(c, types.get(c, DoubleType())) for c in SUMMARY_COLUMNS]
                       + [StructField("month", DateType())])
 
 
 RAW_SCHEMA = _raw_schema()
+STAGED_SCHEMA = StructType([f for f in RAW_SCHEMA.fields if f.name in STAGED_COLUMNS])
 SUMMARY_SCHEMA = _summary_schema()
 
 
@@ -86,15 +86,18 @@ class Warehouse:
     # staged -------------------------------------------------------------
 
     def staged(self) -> DataFrame:
-        from pyspark.sql.types import StructType as _S
-        fields = {f.name: f for f in RAW_SCHEMA.fields}
-        return self._read("staged", _S([fields[c] for c in STAGED_COLUMNS]))
-
-    def replace_staged(self, staged: DataFrame) -> None:
-        """Replaces the whole staged table."""
-        (staged.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month"))
+        return self._read("staged", STAGED_SCHEMA)
+
+    def replace_staged(self, staged: DataFrame) -> int:
+        """Replaces the whole staged table; returns how many written rows have a
+        NULL ISIN, counted while writing (the staging test needs no extra pass)."""
+        seen = Observation("staged_rebuild")
+        (staged.select(*STAGED_COLUMNS)
+         .observe(seen, F.count_if(F.col("isin").isNull()).alias("null_isin"))
+         .withColumn("month", F.trunc("date", "month"))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month").parquet(self.path("staged")))
+        return int(seen.get["null_isin"])
 
     def overwrite_staged_months(self, rows: DataFrame) -> None:
         """Rewrites only the month partitions present in ``rows``."""
@@ -137,3 +140,7 @@ class Warehouse:
 
     def is_loaded(self, day) -> bool:
         return not self.ledger().where(F.col("load_date") == F.lit(str(day)).cast("date")).isEmpty()
+
+    def loaded_days(self) -> set:
+        """Every day the ledger holds (a short list: one entry per calendar day)."""
+        return {r.load_date for r in self.ledger().select("load_date").distinct().collect()}

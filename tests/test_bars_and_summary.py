@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import bars, daily, staging
 from marketbars.operators.reports import dashboard_cards, change_trend, volume_vs_close
+from pyspark.sql.types import StringType, StructField, StructType
+
 from marketbars.schema import BAR_COLUMNS, RAW_LINE_SCHEMA
 
-LINE_SCHEMA = RAW_LINE_SCHEMA.add("source_file", "string")
+LINE_SCHEMA = StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())])
 
 
 def line(isin, date, time, start, volume=10, mnemonic="AAA", desc="ALPHA AG", stype="Share",
