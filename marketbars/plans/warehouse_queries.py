@@ -33,7 +33,7 @@ def _day(day) -> dt.date:
 
 
 def drop_of(tables: MarketTables) -> LandedDrop:
-    return LandedDrop(tables.minute_bars, tables.file_drops)
+    return LandedDrop(tables.minute_bars_scan, tables.file_drops)
 
 
 def previously_loaded_lines(tables: MarketTables) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.functions.parsing import folder_day, is_csv_path
 from marketbars.schema import BAR_COLUMNS, RAW_LINE_SCHEMA
+from marketbars.sources.tables import spread
 
 # Last two segments of a file path: the drop-relative object name.
 RELATIVE_PATH_PATTERN = r"([^/]+/[^/]+)$"
@@ -56,7 +57,11 @@ class Drop:
 
 
 class LandedDrop(Drop):
-    """Lines already landed as a table; ``source_file`` names each line's object."""
+    """Lines already landed as a table; ``source_file`` names each line's object.
+
+    Day filters are applied to the table scan (a prefix filter Parquet can use)
+    before the lines are spread over the cluster.
+    """
 
     def __init__(self, lines: DataFrame, listing: DataFrame):
         self._lines = lines.select(*BAR_COLUMNS, "source_file")
@@ -74,7 +79,7 @@ class LandedDrop(Drop):
             for p in prefixes:
                 cond = cond | F.col("source_file").startswith(p)
             lines = lines.where(cond)
-        return lines
+        return spread(lines)
 
 
 class FolderDrop(Drop):

@@ -24,12 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     group scans in a single task and every per-row expression after it runs
     serially.  Such a scan is redistributed round-robin; a scan that already
     has enough splits (any large table) is left alone, so no shuffle is added
-    where the data is big.  Rows are spread by a hash of all their columns,
-    which needs no sort (unlike round-robin) and is deterministic on retry.
+    where the data is big.  Rows are spread by a hash of a generated row id:
+    it references no column, so later projections still prune the scan, and
+    unlike round-robin it needs no sort.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
@@ -49,8 +50,14 @@ class MarketTables:
 
     @property
     def minute_bars(self) -> DataFrame:
-        """Delivered bar lines, columns in CSV order plus ``source_file``."""
-        return spread(self.read("minute_bars").select(*BAR_COLUMNS, "source_file"))
+        """Delivered bar lines, columns in CSV order plus ``source_file``,
+        spread over the cluster when the table has too few splits."""
+        return spread(self.minute_bars_scan)
+
+    @property
+    def minute_bars_scan(self) -> DataFrame:
+        """The bar lines exactly as scanned, so that filters still reach the scan."""
+        return self.read("minute_bars").select(*BAR_COLUMNS, "source_file")
 
     @property
     def file_drops(self) -> DataFrame:

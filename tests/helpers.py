@@ -26,6 +26,8 @@ def run_duckdb(sql: str, folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
