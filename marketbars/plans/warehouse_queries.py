@@ -18,7 +18,7 @@ from marketbars.operators import bars, staging
 from marketbars.operators.loads import loaded_files
 from marketbars.plans import jobs, merges
 from marketbars.schema import RAW_COLUMNS, SUMMARY_COLUMNS
-from marketbars.plans.sql_parts import LOADED_KEYED_CTE, summary_ctes
+from marketbars.plans.sql_parts import LOADED_KEYED_CTE, STAGED_BODY, summary_ctes
 from marketbars.session import scratch_dir
 from marketbars.sources.drop import LandedDrop
 from marketbars.sources.tables import MarketTables
@@ -100,6 +100,25 @@ def summary_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.min("date").alias("first_date"), F.max("date").alias("last_date")))
 
 
+LOAD_DAY_SQL = "WITH" + LOADED_KEYED_CTE + f""",
+new_rows AS (SELECT * FROM keyed WHERE source_file LIKE '{DEFAULT_DAY}/%' AND source_file LIKE '%.csv'),
+merged AS (SELECT * FROM raw UNION ALL SELECT * FROM new_rows),""" + STAGED_BODY.format(
+    source="merged") + f""",
+facts AS (
+  SELECT EXISTS (SELECT 1 FROM load_ledger WHERE load_date = DATE '{DEFAULT_DAY}') AS in_ledger,
+         (SELECT count(*) FROM file_drops
+          WHERE path LIKE '{DEFAULT_DAY}/%' AND path LIKE '%.csv') AS n_files,
+         (SELECT count(*) FROM new_rows) AS n_rows,
+         EXISTS (SELECT 1 FROM staged WHERE isin IS NULL) AS failing
+)
+SELECT DATE '{DEFAULT_DAY}' AS load_date,
+       CASE WHEN in_ledger THEN 'already_loaded' WHEN n_files = 0 THEN 'no_data'
+            WHEN failing THEN 'check_failed' ELSE 'loaded' END AS status,
+       CASE WHEN in_ledger THEN 0 ELSE n_files END AS n_files,
+       CASE WHEN in_ledger OR n_files = 0 THEN 0 ELSE n_rows END AS n_rows
+FROM facts"""
+
+
 def load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Load one day unless the ledger holds it; one status row."""
     tables = MarketTables(spark, tables_dir)
@@ -109,6 +128,61 @@ def load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame
                                  jobs.DAY_STATUS_SCHEMA)
 
 
+# Every prefix of the pending days with data is staged on its own: the first
+# prefix whose staged rows hold a NULL ISIN marks the failing day.
+BACKFILL_MONTHS_SQL = "WITH" + LOADED_KEYED_CTE + f""",
+months AS (
+  SELECT DISTINCT unnest(load_date) AS month FROM backfill_requests
+  WHERE request_file = '{DEFAULT_REQUEST}'
+),
+days AS (
+  SELECT month, CAST(d AS DATE) AS load_date
+  FROM months, LATERAL (SELECT unnest(generate_series(CAST(month || '-01' AS DATE),
+                                                      last_day(CAST(month || '-01' AS DATE)),
+                                                      INTERVAL 1 DAY)) AS d) AS g
+),
+per_day AS (
+  SELECT d.month, d.load_date,
+         d.load_date IN (SELECT load_date FROM load_ledger) AS in_ledger,
+         (SELECT count(*) FROM file_drops f
+          WHERE f.path LIKE strftime(d.load_date, '%Y-%m-%d') || '/%' AND f.path LIKE '%.csv') AS n_files,
+         (SELECT count(*) FROM keyed k
+          WHERE k.source_file LIKE strftime(d.load_date, '%Y-%m-%d') || '/%'
+            AND k.source_file LIKE '%.csv') AS n_rows
+  FROM days d
+),
+to_load AS (SELECT load_date FROM per_day WHERE NOT in_ledger AND n_files > 0),
+prefix_rows AS (
+  SELECT t.load_date AS upto, r.* FROM to_load t, raw r
+  UNION ALL
+  SELECT t.load_date AS upto, k.* FROM to_load t JOIN keyed k
+    ON k.load_date IN (SELECT load_date FROM to_load) AND k.load_date <= t.load_date
+   AND k.source_file LIKE '%.csv'
+),
+ranked AS (
+  SELECT upto, isin, row_number() OVER (
+           PARTITION BY upto, key
+           ORDER BY tradedvolume DESC NULLS LAST, startprice ASC NULLS LAST, maxprice ASC NULLS LAST,
+                    minprice ASC NULLS LAST, endprice ASC NULLS LAST, isin ASC NULLS LAST,
+                    mnemonic ASC NULLS LAST, securitydesc ASC NULLS LAST,
+                    securitytype ASC NULLS LAST, currency ASC NULLS LAST,
+                    securityid ASC NULLS LAST) AS rn
+  FROM prefix_rows
+),
+first_failure AS (SELECT min(upto) AS day FROM ranked WHERE rn = 1 AND isin IS NULL)
+SELECT p.load_date, p.month,
+       CASE WHEN p.in_ledger THEN 'already_loaded'
+            WHEN f.day IS NOT NULL AND p.load_date > f.day THEN 'not_attempted'
+            WHEN p.n_files = 0 THEN 'no_data'
+            WHEN p.load_date = f.day THEN 'check_failed'
+            ELSE 'loaded' END AS status,
+       CASE WHEN p.in_ledger OR (f.day IS NOT NULL AND p.load_date > f.day) THEN 0
+            ELSE p.n_files END AS n_files,
+       CASE WHEN p.in_ledger OR p.n_files = 0 OR (f.day IS NOT NULL AND p.load_date > f.day)
+            THEN 0 ELSE p.n_rows END AS n_rows
+FROM per_day p, first_failure f"""
+
+
 def backfill_months(spark: SparkSession, tables_dir: str,
                     request_file: str = DEFAULT_REQUEST) -> DataFrame:
     """Backfill one request day by day; one status row per requested day."""

@@ -11,6 +11,8 @@ SQL_CASES = [
     (wq.raw_keyed_bars, wq.RAW_KEYED_BARS_SQL),
     (wq.refresh_models, wq.REFRESH_MODELS_SQL),
     (wq.summary_month_partitions, wq.SUMMARY_MONTH_PARTITIONS_SQL),
+    (wq.load_day, wq.LOAD_DAY_SQL),
+    (wq.backfill_months, wq.BACKFILL_MONTHS_SQL),
     (wq.upsert_staged_after_load, wq.UPSERT_STAGED_AFTER_LOAD_SQL),
     (wq.upsert_summary_after_load, wq.UPSERT_SUMMARY_AFTER_LOAD_SQL),
 ]
