@@ -17,6 +17,22 @@ from marketbars.schema import BAR_COLUMNS
 TABLE_NAMES = ("minute_bars", "file_drops", "load_ledger", "backfill_requests")
 
 
+# Below this many input bytes a single task parses a table faster than a
+# shuffle can spread it.
+SPREAD_MIN_BYTES = 8 << 20
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind ``df`` (only asked for few-split scans)."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for uri in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(uri)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer input splits than the cluster has cores.
 
@@ -29,7 +45,7 @@ def spread(df: DataFrame) -> DataFrame:
     unlike round-robin it needs no sort.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and _input_bytes(df) >= SPREAD_MIN_BYTES:
         return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
