@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import bars, daily, staging
-from marketbars.plans.sql_parts import (KEYED_CTE, PARSED_CTE, REJECTED_CTE, STAGED_CTE,
-                                        SUMMARY_CTE, month_filter)
+from marketbars.plans.sql_parts import (PARSED_CTE, REJECTED_CTE, STAGED_CTE, SUMMARY_CTE,
+                                        month_filter)
 from marketbars.sources.tables import MarketTables
 
 DEFAULT_MONTH = "2022-03"
@@ -131,4 +131,4 @@ def month_slice(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH
 
 __all__ = ["parse_bars", "rejected_rows", "record_key", "stage_bars", "not_null_check",
            "daily_open_close", "daily_range_volume", "daily_change", "daily_summary",
-           "month_slice", "KEYED_CTE"]
+           "month_slice"]

@@ -90,33 +90,44 @@ def profile_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per finding: ``section`` (shape, column, frequency, distinct,
     time, preview, key), ``item`` and ``value`` texts, plus a number where
-    one applies.  Each section is its own distributed aggregation; the trial
-    key hashes the first preview line.
+    one applies.  Shape, NULL counts and distinct ISINs come from a single
+    aggregation pass; frequencies, minute texts and the preview are one
+    distributed aggregation or top-k each; the trial key hashes the first
+    preview line.
     """
     lines = lines_of(spark, tables_dir)
+    types = {f.name: f.dataType.simpleString() for f in lines.schema.fields}
+    overview = lines.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("isin").alias("n_isin"),
+        F.count_distinct(F.lower(F.trim("isin"))).alias("n_isin_folded"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in BAR_COLUMNS])
+    facts = [("shape", F.lit("n_rows"), F.lit(None), F.col("n_rows")),
+             ("shape", F.lit("n_columns"), F.lit(None), F.lit(len(BAR_COLUMNS))),
+             ("distinct", F.lit("n_isin"), F.lit(None), F.col("n_isin")),
+             ("distinct", F.lit("n_isin_folded"), F.lit(None), F.col("n_isin_folded"))]
+    facts += [("column", F.lit(c), F.lit(types[c]), F.col(f"null_{c}")) for c in BAR_COLUMNS]
+    overview_rows = overview.select(F.explode(F.array(*[
+        F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                 value.cast("string").alias("value"), number.cast("double").alias("number"))
+        for section, item, value, number in facts])).alias("r")).select("r.*")
 
     def rows(df, section, item, value, number):
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
                          value.cast("string").alias("value"),
                          number.cast("double").alias("number"))
 
-    shape = profile.table_shape(lines)
-    cols = profile.column_profile(lines)
     freqs = profile.value_counts(lines)
-    distinct = profile.distinct_securities(lines)
     times = profile.distinct_times(lines)
     head = profile.preview(lines)
-    trial = keyed_bars(parse_bars(lines.join(
-        head.select("n", "isin", "date", "time").where("n = 1"),
-        [lines[c].eqNullSafe(head[c]) for c in ("isin", "date", "time")], "left_semi")
-        .limit(1)))
+    first = head.where(F.col("n") == 1).select("isin", "date", "time")
+    trial = keyed_bars(parse_bars(
+        lines.join(first, [lines[c].eqNullSafe(first[c]) for c in ("isin", "date", "time")],
+                   "left_semi").limit(1)))
     parts = [
-        rows(shape, "shape", F.lit("n_rows"), F.lit(None), F.col("n_rows")),
-        rows(shape, "shape", F.lit("n_columns"), F.lit(None), F.col("n_columns")),
-        rows(cols, "column", F.col("column_name"), F.col("data_type"), F.col("n_null")),
+        overview_rows,
         rows(freqs, "frequency", F.concat_ws(":", "column_name", "rank"), F.col("value"),
              F.col("n_rows")),
-        rows(distinct, "distinct", F.lit("n_isin"), F.lit(None), F.col("n_isin")),
         rows(times, "time", F.coalesce("time", F.lit("NULL")), F.col("time"), F.col("n_rows")),
         rows(head, "preview", F.col("n"),
              F.to_json(F.struct(*[c for c in head.columns if c != "n"])), F.col("n")),
