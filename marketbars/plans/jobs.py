@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -73,10 +73,17 @@ def refresh_models(wh: Warehouse) -> bool:
 
 
 def append_day(wh: Warehouse, lines: DataFrame) -> int:
-    """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table."""
-    n_rows = wh.append_raw(bars.keyed_bars(bars.parse_bars(lines)))
-    wh.append_rejects(bars.rejected_rows(lines).withColumn("load_date",
-                                                           folder_day("source_file")))
+    """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table.
+
+    Rejects are counted while the raw rows are written, so the rejects table
+    is only written (a second pass over the lines) when there are any.
+    """
+    seen = Observation("day_lines")
+    counted = lines.observe(seen, F.count_if(~bars.line_parses()).alias("rejects"))
+    n_rows = wh.append_raw(bars.keyed_bars(bars.parse_bars(counted)))
+    if seen.get["rejects"]:
+        wh.append_rejects(bars.rejected_rows(lines).withColumn("load_date",
+                                                               folder_day("source_file")))
     return n_rows
 
 
