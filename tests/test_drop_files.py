@@ -127,3 +127,24 @@ def test_stream_aggregates(spark, tmp_path):
     vols = {r.date: r.delivered_volume for r in
             ingest.latest_versions(spark, str(tmp_path / "v"), ["isin", "date"]).collect()}
     assert vols[dt.date(2022, 3, 1)] == 205
+
+
+def test_jobs_over_a_csv_folder_match_the_landed_lines(spark, tmp_path):
+    from marketbars.plans import jobs
+    from marketbars.session import scratch_dir
+    from marketbars.sources.drop import LandedDrop
+    from marketbars.sources.warehouse import Warehouse
+
+    root = write_drop(str(tmp_path / "drop"))
+    folder = FolderDrop(spark, root)
+    landed = LandedDrop(folder.lines().persist(), folder.listing().persist())
+    days = [(dt.date(2022, 3, d), "2022-03") for d in range(1, 6)]
+    results = {}
+    for name, drop in (("folder", folder), ("landed", landed)):
+        wh = Warehouse(spark, scratch_dir(spark, f"csv-{name}"))
+        statuses = jobs.backfill(wh, drop, days)
+        summary = sorted(tuple(r) for r in wh.summary().collect())
+        results[name] = ([s[2:] for s in statuses], summary)
+    assert results["folder"] == results["landed"]
+    assert [s[0] for s in results["folder"][0]] == ["loaded", "loaded", "no_data", "no_data",
+                                                    "loaded"]
