@@ -22,6 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from marketbars.functions.parsing import folder_day
 from marketbars.operators import bars, daily, staging
 from marketbars.operators.loads import calendar_days, request_month_check
+from marketbars.plans import merges
 from marketbars.sources.drop import Drop
 from marketbars.sources.warehouse import Warehouse
 
@@ -93,9 +94,13 @@ class LoadContext:
 
     A backfill or replay looks both up once for all its days instead of once
     per day; the run keeps ``loaded`` current as it records days.
+    ``models_current`` is true only after a refresh in this run passed and
+    nothing was appended since without a refresh: then the staged table and
+    the summary reflect every raw row, and the next day may be merged.
     """
     loaded: set
     csv_counts: dict
+    models_current: bool = False
 
     @staticmethod
     def of(wh: Warehouse, drop: Drop, days) -> "LoadContext":
@@ -107,13 +112,18 @@ class LoadContext:
 
 def load_day(wh: Warehouse, drop: Drop, day,
              after_append: Optional[Callable[[object], None]] = None,
-             context: Optional[LoadContext] = None) -> DayLoad:
+             context: Optional[LoadContext] = None, incremental: bool = False) -> DayLoad:
     """Load one folder day unless the ledger holds it, refresh, then record it.
 
     The ledger row is written last and only after a passing refresh; a crash
     before it makes the next run append the day again, and staging hides the
     repeated rows.  ``after_append`` is called between the append and the
     refresh (for instrumentation).
+
+    With ``incremental`` the refresh merges the day into the staged table and
+    the summary (rewriting only touched months) whenever ``context`` knows the
+    models are current; otherwise, and always for the first refresh of a run,
+    it rebuilds them in full.  Both give the same tables.
     """
     if context is None:
         context = LoadContext.of(wh, drop, [day])
@@ -122,10 +132,18 @@ def load_day(wh: Warehouse, drop: Drop, day,
     n_files = context.csv_counts.get(day, 0)
     if n_files == 0:
         return DayLoad(day, NO_DATA)
+    merge = incremental and context.models_current
+    context.models_current = False
     n_rows = append_day(wh, drop.lines([day]))
     if after_append is not None:
         after_append(day)
-    if not refresh_models(wh):
+    if merge:
+        new = wh.raw().where(F.col("load_date") == F.lit(str(day)).cast("date"))
+        _, _, ok = merges.upsert_day(wh, new)
+    else:
+        ok = refresh_models(wh)
+    context.models_current = ok
+    if not ok:
         return DayLoad(day, CHECK_FAILED, n_files, n_rows)
     wh.mark_loaded(day)
     context.loaded.add(day)
@@ -150,7 +168,8 @@ def request_days(requests: DataFrame, request_file: str) -> list:
 
 
 def backfill(wh: Warehouse, drop: Drop, days: list,
-             after_append: Optional[Callable[[object], None]] = None) -> list:
+             after_append: Optional[Callable[[object], None]] = None,
+             incremental: bool = False) -> list:
     """Load each (day, month) in order; after the first failed check the run
     stops and later days not already loaded are reported ``not_attempted``."""
     out = []
@@ -161,7 +180,7 @@ def backfill(wh: Warehouse, drop: Drop, days: list,
             status = ALREADY_LOADED if day in context.loaded else NOT_ATTEMPTED
             out.append((day, month, status, 0, 0))
             continue
-        result = load_day(wh, drop, day, after_append, context)
+        result = load_day(wh, drop, day, after_append, context, incremental)
         failed = result.status == CHECK_FAILED
         out.append((day, month, result.status, result.n_files, result.n_rows))
     return out

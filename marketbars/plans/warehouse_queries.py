@@ -275,5 +275,5 @@ def upsert_summary_after_load(spark: SparkSession, tables_dir: str,
     tables = MarketTables(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir, "upsert-summary", with_ledger=False)
     jobs.refresh_models(wh)
-    _, changes = merges.upsert_day(wh, _new_day_rows(tables, day))
+    _, changes, _ = merges.upsert_day(wh, _new_day_rows(tables, day))
     return changes.select(*SUMMARY_COLUMNS, "month", "action")

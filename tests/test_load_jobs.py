@@ -135,7 +135,8 @@ def test_merges_equal_full_rebuild(spark):
     wh = warehouse(spark, "t-merge")
     jobs.backfill(wh, drop, [(D1, "2022-03"), (D2, "2022-03")])
     new = bars.keyed_bars(bars.parse_bars(drop.lines([D3])))
-    s_changes, d_changes = merges.upsert_day(wh, new)
+    s_changes, d_changes, ok = merges.upsert_day(wh, new)
+    assert ok
     actions = {r.action for r in s_changes.collect()}
     assert actions == {"insert", "replace"}
     full = warehouse(spark, "t-merge-full")
@@ -145,3 +146,23 @@ def test_merges_equal_full_rebuild(spark):
     updates = {(r.isin, r.date): r.action for r in d_changes.collect()}
     assert updates[("A", D1)] == "update" and updates[("A", D3)] == "insert"
     assert updates[("A", D2)] == "update"
+
+
+def test_incremental_refresh_equals_full(spark):
+    rows = rows_for_days() + [line(None, "2022-03-02", "08:00", 1.0, file="2022-03-02/n.csv"),
+                              line(None, "2022-03-02", "08:00", 2.0, 9,
+                                   file="2022-03-04/fix.csv")]
+    drop = make_drop(spark, rows)
+    days = [(d, "2022-03") for d in (D1, D2, D3)]
+    full, fast = warehouse(spark, "t-full"), warehouse(spark, "t-incremental")
+    full_status = jobs.backfill(full, drop, days)
+    fast_status = jobs.backfill(fast, drop, days, incremental=True)
+    assert full_status == fast_status
+    assert sorted(map(tuple, full.staged().collect())) == sorted(map(tuple, fast.staged().collect()))
+    assert summary_rows(full.summary()) == summary_rows(fast.summary())
+    clean = [(d, "2022-03") for d in (D1, D3)]
+    full2, fast2 = warehouse(spark, "t-full2"), warehouse(spark, "t-incremental2")
+    clean_drop = make_drop(spark, rows_for_days())
+    jobs.backfill(full2, clean_drop, clean)
+    jobs.backfill(fast2, clean_drop, clean, incremental=True)
+    assert summary_rows(full2.summary()) == summary_rows(fast2.summary())
