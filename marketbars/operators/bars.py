@@ -61,6 +61,16 @@ def rejected_rows(lines: DataFrame) -> DataFrame:
             .select(*BAR_COLUMNS, "source_file", reason.alias("reason")))
 
 
+def combine(batches: list[DataFrame]) -> DataFrame:
+    """All batches of lines as one DataFrame (UNION ALL by column name)."""
+    if not batches:
+        raise ValueError("no batches to combine")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch)
+    return out
+
+
 def with_key_text(parsed: DataFrame) -> DataFrame:
     """isin, date, time, source_file, the key text and the record key."""
     return parsed.select("isin", "date", "time", "source_file",

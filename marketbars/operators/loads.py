@@ -48,6 +48,13 @@ def ledger_first_entries(ledger: DataFrame) -> DataFrame:
                  F.count_distinct("last_modified_date").alias("n_stamps")))
 
 
+def ledger_entry(ledger: DataFrame, day) -> DataFrame:
+    """The first ledger record of one day (earliest stamp), or no row."""
+    return (ledger.where(F.col("load_date") == F.lit(str(day)).cast("date"))
+            .groupBy("load_date")
+            .agg(F.min("last_modified_date").alias("last_modified_date")))
+
+
 def loaded_days(ledger: DataFrame) -> DataFrame:
     """Each loaded day with the earliest time it was recorded."""
     return ledger.groupBy("load_date").agg(F.min("last_modified_date").alias("loaded_at"))

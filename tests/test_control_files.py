@@ -32,3 +32,17 @@ def test_requests_json(spark, tmp_path):
     checks = {(r.request_file, r.position): r.valid
               for r in request_month_check(requests).collect()}
     assert checks[("mixed.json", 2)] is False and checks[("mixed.json", 3)] is False
+
+
+def test_ledger_entry_and_combine(spark):
+    from marketbars.operators.bars import combine
+    from marketbars.operators.loads import ledger_entry
+    ledger = spark.createDataFrame(
+        [(dt.date(2022, 3, 1), dt.datetime(2022, 3, 2, 7)), (dt.date(2022, 3, 1),
+                                                             dt.datetime(2022, 3, 2, 6)),
+         (dt.date(2022, 3, 2), dt.datetime(2022, 3, 3, 6))],
+        "load_date date, last_modified_date timestamp")
+    (first,) = ledger_entry(ledger, "2022-03-01").collect()
+    assert first.last_modified_date == dt.datetime(2022, 3, 2, 6)
+    assert ledger_entry(ledger, "2022-03-05").count() == 0
+    assert combine([ledger, ledger.select("last_modified_date", "load_date")]).count() == 6
