@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from marketbars.operators.daily import month_bounds
 
 
+def month_of_summary(summary: DataFrame, month: str) -> DataFrame:
+    """Rows of a written, month-partitioned summary for one month.
+
+    The filter is on the partition column, so only that month's files are
+    read; the changes in them were computed over every month when written.
+    """
+    start, _ = month_bounds(month)
+    return summary.where(F.col("month") == start).drop("month")
+
+
 def safe_corr(x: str, y: str) -> Column:
     """Sample Pearson correlation over rows where both sides are non-NULL;
     NULL with fewer than two such rows or a constant side."""

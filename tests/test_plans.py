@@ -41,3 +41,16 @@ def test_scan_reads_only_needed_columns(spark):
     from marketbars.plans import profiling
     text = plan_text(profiling.distinct_times(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<time:string>" in text
+
+
+def test_reports_read_one_month_of_the_written_summary(spark):
+    from marketbars.operators import daily, reports
+    wh = Warehouse(spark, scratch_dir(spark, "plan-report"))
+    drop = make_drop(spark, rows_for_days())
+    jobs.backfill(wh, drop, [(dt.date(2022, 3, d), "2022-03") for d in (1, 2, 4)])
+    month = reports.month_of_summary(wh.summary(), "2022-03")
+    assert "PartitionFilters: [isnotnull(month" in month._jdf.queryExecution().executedPlan() \
+        .toString()
+    from_tables = daily.month_slice(wh.summary().drop("month"), "2022-03")
+    assert sorted(map(tuple, reports.change_trend(month).collect())) == sorted(
+        map(tuple, reports.change_trend(from_tables).collect()))
