@@ -73,18 +73,22 @@ def refresh_models(wh: Warehouse) -> bool:
     return True
 
 
-def append_day(wh: Warehouse, lines: DataFrame) -> int:
+def append_day(wh: Warehouse, lines: DataFrame, drop: Optional[Drop] = None) -> int:
     """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table.
 
-    Rejects are counted while the raw rows are written, so the rejects table
-    is only written (a second pass over the lines) when there are any.
+    The names of files holding rejects are collected while the raw rows are
+    written; only those files are read again for the rejects table (all the
+    lines again when no ``drop`` is given to read them from).
     """
     seen = Observation("day_lines")
-    counted = lines.observe(seen, F.count_if(~bars.line_parses()).alias("rejects"))
+    counted = lines.observe(seen, F.collect_set(
+        F.when(~bars.line_parses(), F.col("source_file"))).alias("files"))
     n_rows = wh.append_raw(bars.keyed_bars(bars.parse_bars(counted)))
-    if seen.get["rejects"]:
-        wh.append_rejects(bars.rejected_rows(lines).withColumn("load_date",
-                                                               folder_day("source_file")))
+    bad_files = sorted(seen.get["files"] or [])
+    if bad_files:
+        source = lines if drop is None else drop.lines_of_paths(bad_files)
+        wh.append_rejects(bars.rejected_rows(source).withColumn("load_date",
+                                                                folder_day("source_file")))
     return n_rows
 
 
@@ -134,7 +138,7 @@ def load_day(wh: Warehouse, drop: Drop, day,
         return DayLoad(day, NO_DATA)
     merge = incremental and context.models_current
     context.models_current = False
-    n_rows = append_day(wh, drop.lines([day]))
+    n_rows = append_day(wh, drop.lines([day]), drop)
     if after_append is not None:
         after_append(day)
     if merge:

@@ -47,7 +47,7 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, purpose: str,
     tables = MarketTables(spark, tables_dir)
     wh = Warehouse(spark, scratch_dir(spark, purpose))
     if with_raw:
-        jobs.append_day(wh, previously_loaded_lines(tables))
+        jobs.append_day(wh, previously_loaded_lines(tables), drop_of(tables))
     if with_ledger:
         wh.append_ledger(tables.load_ledger)
     return wh

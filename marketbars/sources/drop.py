@@ -50,6 +50,10 @@ class Drop:
                                                               for d in days]))
         return listing
 
+    def lines_of_paths(self, paths: list[str]) -> DataFrame:
+        """Lines of a short list of named objects."""
+        raise NotImplementedError
+
     def lines_of_files(self, files: DataFrame, days=None) -> DataFrame:
         """Lines of the listed files only (a semi join on the object path)."""
         return self.lines(days).join(files.select(F.col("path").alias("source_file")),
@@ -82,6 +86,10 @@ class LandedDrop(Drop):
         return spread(lines)
 
 
+    def lines_of_paths(self, paths: list[str]) -> DataFrame:
+        return spread(self._lines.where(F.col("source_file").isin(list(paths))))
+
+
 class FolderDrop(Drop):
     """CSV files under ``root/<YYYY-MM-DD>/`` (RFC 4180 quoting, header line).
 
@@ -136,6 +144,9 @@ class FolderDrop(Drop):
                     [], StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())]))
         return self.read_paths(paths)
 
+    def lines_of_paths(self, paths: list[str]) -> DataFrame:
+        return self.read_paths([f"{self.root}/{p}" for p in paths])
+
     def lines_of_year(self, year: int) -> DataFrame:
         """Lines of every day folder of one year."""
         return self.read_paths([f"{self.root}/{year}-*"])
