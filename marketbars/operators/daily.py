@@ -101,9 +101,9 @@ def month_slice(summary: DataFrame, month: str) -> DataFrame:
     return summary.where(F.col("date").between(start, end)).select(*SUMMARY_COLUMNS)
 
 
-def up_to_month(staged: DataFrame, month: str) -> DataFrame:
-    """Staged rows that can influence a month's summary rows: every row dated
-    up to the month's end, plus undated rows (they feed the first change).
-    Later rows are never a previous close, so dropping them is exact."""
+def up_to_month(bars: DataFrame, month: str) -> DataFrame:
+    """Bars (parsed or staged) that can influence a month's summary rows: every
+    row dated up to the month's end, plus undated rows (they feed the first
+    change).  Later rows are never a previous close, so dropping them is exact."""
     _, end = month_bounds(month)
-    return staged.where((F.col("date") <= end) | F.col("date").isNull())
+    return bars.where((F.col("date") <= end) | F.col("date").isNull())

@@ -119,8 +119,13 @@ SELECT * FROM summary WHERE {month_filter('date', DEFAULT_MONTH)}"""
 
 
 def month_rows(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Summary rows of one month, computed from the staged rows that can affect them."""
-    staged = daily.up_to_month(staged_of(spark, tables_dir), month)
+    """Summary rows of one month, computed from the lines that can affect them.
+
+    The key fixes a line's date, so dropping lines dated after the month
+    before deduplication is exact and spares staging the later months.
+    """
+    parsed = daily.up_to_month(parsed_of(spark, tables_dir), month)
+    staged = staging.stage_bars(bars.keyed_bars(parsed))
     return daily.month_slice(daily.daily_summary(staged), month)
 
 
