@@ -29,7 +29,11 @@ def _versions(keyed: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def duplicate_summary(keyed: DataFrame) -> DataFrame:
-    """Per load day: lines, keys, repeated lines and keys with conflicting versions."""
+    """Per load day: lines, keys, repeated lines and keys with conflicting versions.
+
+    One chain: distinct versions per (day, key) with their line counts (exact
+    repeats collapse before the shuffle), then per key, then per day.
+    """
     per_key = (_versions(keyed, ["load_date"])
                .groupBy("load_date", "key")
                .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
@@ -43,11 +47,16 @@ def duplicate_summary(keyed: DataFrame) -> DataFrame:
 def key_conflicts(keyed: DataFrame) -> DataFrame:
     """Keys delivered with at least two different versions, across all files and days.
 
-    One chain over one scan: exact repeats within a file collapse first
-    (partial aggregation before the shuffle), then each key counts its
-    versions (NULLs equal), files and load days.
+    A key with one line cannot conflict, and most keys have one line: a
+    narrow count by key picks the keys with several lines first, and only
+    their lines go through the wide grouping.  There exact repeats within a
+    file collapse first (partial aggregation before the shuffle), then each
+    key counts its versions (NULLs equal), files and load days.
     """
-    per_file = keyed.groupBy("key", "source_file", *BAR_COLUMNS).agg(
+    repeated = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("_lines"))
+                .where(F.col("_lines") >= 2).select("key"))
+    candidates = keyed.join(repeated, "key", "left_semi")
+    per_file = candidates.groupBy("key", "source_file", *BAR_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"))
     return (per_file.groupBy("key")
             .agg(F.sum("_n").alias("n_rows"),
