@@ -131,13 +131,17 @@ def null_change_days(summary: DataFrame) -> DataFrame:
 def daily_activity(staged: DataFrame) -> DataFrame:
     """Per trading date: securities, staged bars, volume and share of all bars.
 
-    The share's denominator is a window over the per-date rows (one per
+    Two plain aggregation levels (per date and security, then per date)
+    count distinct securities without expanding rows.  The share's denominator is a window over the per-date rows (one per
     trading day), never over the bars themselves.
     """
-    per_date = (staged.where(F.col("date").isNotNull())
-                .groupBy("date")
-                .agg(F.count_distinct("isin").alias("n_securities"),
-                     F.count(F.lit(1)).alias("n_bars"),
-                     F.sum("tradedvolume").alias("traded_volume")))
+    per_security = (staged.where(F.col("date").isNotNull())
+                    .groupBy("date", "isin")
+                    .agg(F.count(F.lit(1)).alias("_bars"),
+                         F.sum("tradedvolume").alias("_volume")))
+    per_date = (per_security.groupBy("date")
+                .agg(F.count("isin").alias("n_securities"),
+                     F.sum("_bars").alias("n_bars"),
+                     F.sum("_volume").alias("traded_volume")))
     total = F.sum("n_bars").over(Window.partitionBy())
     return per_date.withColumn("share_of_bars", F.col("n_bars") / total)
