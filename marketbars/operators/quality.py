@@ -93,15 +93,24 @@ def volume_reconciliation(staged: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def file_row_counts(lines: DataFrame) -> DataFrame:
-    """Per delivered file: lines, rejects, securities and parsed minute range."""
+    """Per delivered file: lines, rejects, securities and parsed minute range.
+
+    Two plain aggregation levels (per file and security, then per file), so a
+    file holding a third of all lines is pre-aggregated before any shuffle.
+    """
     ok = line_parses()
     parsed_time = F.when(ok, parse_time("time"))
-    return (lines.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(~ok).alias("n_rejected"),
-                 F.count_distinct("isin").alias("n_securities"),
-                 F.min(parsed_time).alias("first_time"),
-                 F.max(parsed_time).alias("last_time"))
+    per_security = (lines.groupBy("source_file", "isin")
+                     .agg(F.count(F.lit(1)).alias("_rows"),
+                          F.count_if(~ok).alias("_rejected"),
+                          F.min(parsed_time).alias("_first"),
+                          F.max(parsed_time).alias("_last")))
+    return (per_security.groupBy("source_file")
+            .agg(F.sum("_rows").alias("n_rows"),
+                 F.sum("_rejected").alias("n_rejected"),
+                 F.count("isin").alias("n_securities"),
+                 F.min("_first").alias("first_time"),
+                 F.max("_last").alias("last_time"))
             .select("source_file", folder_day("source_file").alias("load_date"), "n_rows",
                     "n_rejected", "n_securities", "first_time", "last_time"))
 
