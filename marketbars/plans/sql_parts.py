@@ -5,6 +5,9 @@ regular expression and ``strptime``, staging by ``row_number``, the summary by
 ranks and joins, and rounding through a decimal.
 """
 
+import re
+
+
 # Parsed bar lines: valid or NULL date and time texts only.
 PARSED_CTE = """
 parsed AS (
@@ -127,7 +130,6 @@ _CTE_NAMES = ("staged", "groups", "opens", "closes", "daily", "changes", "change
 def summary_ctes(source: str, suffix: str) -> str:
     """Staging and summary CTEs over ``source`` (rows with key and the bar
     columns), every CTE name suffixed so two summaries fit in one query."""
-    import re
     text = STAGED_BODY.format(source=source) + "," + DAILY_BODY
     for name in _CTE_NAMES:
         text = re.sub(rf"\b{name}\b", f"{name}_{suffix}", text)
