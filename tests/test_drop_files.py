@@ -122,6 +122,12 @@ def test_stream_aggregates(spark, tmp_path):
     keys = ingest.latest_versions(spark, str(tmp_path / "d"), ["key"]).collect()
     assert len(keys) == 3
     assert max(r.n_copies for r in keys) == 2
+    # The key delivered by a.csv and again by the later correction file was
+    # first seen when a.csv arrived.
+    arrivals = {r.path: r.modified_at for r in listing.collect()}
+    (twice,) = [r for r in keys if r.n_copies == 2]
+    assert twice.first_seen_at == arrivals["2022-03-01/a.csv"]
+    assert twice.first_seen_at < arrivals["2022-03-02/corrections_a.csv"]
     ingest.daily_volume_stream(spark, root, str(tmp_path / "v"), str(tmp_path / "vc"),
                                max_files_per_trigger=1).awaitTermination()
     vols = {r.date: r.delivered_volume for r in
