@@ -21,13 +21,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "marketbars") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings.
+
+    Master and shuffle partitions are left to ``spark-submit`` and the
+    cluster's defaults unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
@@ -38,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     storage and is never invented here.  Only a local-mode session without the
     setting gets a fresh private folder, so single-machine runs work.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -48,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "reachable from every executor")
     root = tempfile.mkdtemp(prefix="marketbars-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

@@ -12,9 +12,7 @@ def spark(tmp_path_factory):
     from marketbars.session import build_session
     session = build_session("local[4]", shuffle_partitions=8, app_name="marketbars-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
