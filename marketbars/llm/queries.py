@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, quality_rules, sharding
+from marketbars.llm import decontamination, near_duplicates, personal_data, perspectives, quality_ranker, quality_rules, sharding
 from marketbars.llm.text import read
 
 
@@ -26,3 +26,32 @@ def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents holding passages of benchmark items, with those items."""
     return decontamination.contaminated(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """All personal data found in every document."""
+    return personal_data.find_personal_data(read(spark, tables, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from preferences between those outside fold 1 of 3."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
+    ranking = quality_ranker.learn(docs, labels.where(_fold(3) != 1))
+    return quality_ranker.score(docs, ranking).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def speaker_perspectives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dialogue rendered once for each of its speakers, with the spans to learn from."""
+    return perspectives.rotate(read(spark, tables, "conversations"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read(spark, tables, "documents"))
