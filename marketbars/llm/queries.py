@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, near_duplicates, personal_data, perspectives, quality_ranker, quality_rules, sharding
+from marketbars.llm import byte_model, decontamination, near_duplicates, personal_data, perspectives, pieces, quality_ranker, quality_rules, sharding
 from marketbars.llm.text import read
 
 
@@ -55,3 +57,20 @@ def speaker_perspectives(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, tables, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece ids of every document, and a checksum of the text that they decode to."""
+    encoded = pieces.encode_documents(read(spark, tables, "documents"), piece_model())
+    decoded = pieces.decode_chunks(encoded, piece_model())
+    return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is, learned from those outside fold 1 of 5."""
+    return byte_model.score(read(spark, tables, "documents"), F.coalesce(_fold(5) == 1, F.lit(False)))
