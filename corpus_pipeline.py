@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.llm import decontamination, quality_rules
+from marketbars.llm import decontamination, near_duplicates, personal_data, pieces, quality_rules
+from marketbars.llm.queries import piece_model
 from marketbars.llm.text import read
 from marketbars.session import scratch_dir
 
@@ -14,14 +16,33 @@ def good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return quality_rules.keep_good(docs)
 
 
+def first_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return near_duplicates.keep_first(docs)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     return decontamination.drop_contaminated(docs, read(spark, tables, "benchmark"))
 
 
+def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind and lengths brought up to date."""
+    docs = docs.withColumn("text", personal_data.redact(F.col("text")))
+    return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def as_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The piece ids of all documents, ready for training."""
+    return pieces.encode_documents(docs, piece_model())
+
+
 STAGES = [
     ("quality rules", good_texts),
+    ("near-duplicates", first_of_each_group),
     ("benchmark decontamination", without_benchmark),
+    ("personal data", without_personal_data),
+    ("pieces", as_pieces),
 ]
 
 

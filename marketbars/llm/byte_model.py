@@ -1,11 +1,11 @@
 """Scores texts with a byte model by partial matching, beside a word-frequency baseline.
 
-The model predicts each byte from the two before it.  A byte not yet seen there
-is predicted by an escape to the last byte alone, then to no context and last to
-a uniform choice, each time leaving out the bytes that the longer context would
-have predicted itself.  With two bytes of context all predictions fit a table of
-256 ** 3 numbers (64 MB), whatever the size of the corpus, so every task can hold
-it and a text's code length is a sum of look-ups.
+The model is a trie of byte contexts.  It predicts each byte from the longest
+context before it that the corpus has; a byte not seen there is predicted by an
+escape to the context shortened by its oldest byte, and so on down to a uniform
+choice.  Each time the bytes that the longer context would have predicted itself
+are left out.  Counts cover the whole corpus; the trie keeps the ``most_grams``
+most frequent ends of its longest paths, which bounds what every task holds.
 
 The baseline needs the corpus count of every word of every text.  Tasks number
 the words of a chunk of texts, only the distinct words of a chunk travel to be
@@ -27,73 +27,103 @@ from pyspark.sql.window import Window
 
 from marketbars.llm.text import materialise
 
-# UTF-8 never uses these bytes: two stand before each text, one ends it.
+# UTF-8 never uses these bytes: the first stands before each text, the other ends it.
 BEFORE, END = b"\xfe", b"\xff"
-GRAMS = 1 << 24
+CONTEXT = 5
+BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 32 << 20
 END_WORD = b""
 
 
 def grams(text: bytes) -> np.ndarray:
-    """Each byte of the text and its end, together with the two bytes before it."""
-    b = np.frombuffer(BEFORE * 2 + text + END, np.uint8).astype(np.int32)
-    return b[:-2] << 16 | b[1:-1] << 8 | b[2:]
+    """Each byte of the text, and its end, as the low byte below its context."""
+    b = np.frombuffer(BEFORE * CONTEXT + text + END, np.uint8).astype(np.uint64)
+    out = b[:len(text) + 1].copy()
+    for k in range(1, CONTEXT + 1):
+        out = out << np.uint64(8) | b[k:k + len(out)]
+    return out
 
 
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode()
 
 
+def _shorter(keys: np.ndarray, context: int) -> np.ndarray:
+    """The grams with only ``context`` bytes before the last."""
+    return keys & np.uint64((1 << 8 * (context + 1)) - 1)
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+    return keys[first], np.add.reduceat(values, first) if len(keys) else values
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is among the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ByteModel:
+    """log10 probabilities of bytes by partial matching, from counts of grams."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.levels = []
+        for context in range(CONTEXT + 1 if len(keys) else 0):
+            own, n = _sums(_shorter(keys, context), counts)
+            lower = 10.0 ** self.log_probabilities(_shorter(own, context - 1) if context else own)
+            contexts, total = _sums(own >> np.uint64(8), n)
+            _, kinds = _sums(own >> np.uint64(8), np.ones(len(own), np.int64))
+            _, taken = _sums(own >> np.uint64(8), lower)
+            # Where all possible bytes have been seen, there is nothing left to escape to.
+            left = np.maximum(1 - taken, 0)
+            kinds = np.where(left > 1e-9, kinds, 0)
+            place, _ = _find(contexts, own >> np.uint64(8))
+            escape = np.log10(np.maximum(kinds / (total + kinds) / np.maximum(left, 1e-9), 1e-30))
+            self.levels.append((own, np.log10(n / (total + kinds)[place]), contexts, escape))
+
+    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """Of each gram's last byte after its context, with the levels built so far."""
+        out = np.zeros(len(keys))
+        todo = np.arange(len(keys))
+        for context, (own, value, contexts, escape) in reversed(list(enumerate(self.levels))):
+            wanted = _shorter(keys[todo], context)
+            at, found = _find(own, wanted)
+            out[todo[found]] += value[at[found]]
+            todo, wanted = todo[~found], wanted[~found]
+            at, found = _find(contexts, wanted >> np.uint64(8))
+            out[todo[found]] += escape[at[found]]
+        out[todo] -= np.log10(256)
+        return out
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(GRAMS, np.int64)
-    waiting, size = [], 0
+    seen, waiting, size = _sums(np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return _sums(np.concatenate([seen[0], keys]), np.concatenate([seen[1], n]))
+
     for batch in batches:
         for text in batch["text"]:
             waiting.append(grams(_bytes(text)))
             size += len(waiting[-1])
-            if size >= GRAMS:
-                total += np.bincount(np.concatenate(waiting), minlength=GRAMS)
-                waiting, size = [], 0
+            if size >= BATCH_BYTES:
+                seen, waiting, size = merged(), [], 0
     if waiting:
-        total += np.bincount(np.concatenate(waiting), minlength=GRAMS)
-    seen = np.flatnonzero(total)
-    for at in range(0, len(seen), 1 << 16):
-        some = seen[at:at + (1 << 16)]
-        yield pd.DataFrame({"gram": some, "n": total[some]})
-
+        seen = merged()
+    for at in range(0, len(seen[0]), 1 << 16):
+        yield pd.DataFrame({"gram": seen[0][at:at + (1 << 16)].astype(np.int64), "n": seen[1][at:at + (1 << 16)]})
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log10 of each gram's last byte given the two before, from gram counts.
 
-    A context escapes with the weight of its number of distinct bytes.
-    """
-    two = counts.reshape(256, 256, 256)
-    one = two.sum(axis=0)
-    lower = [np.broadcast_to(x, (256, 256)) for x in (one, one.sum(axis=0), np.ones(256, np.int64))]
-    out = np.empty(two.shape, np.float32)
-    for first in range(256):
-        result = np.zeros((256, 256))
-        open_to, escape = np.ones((256, 256), bool), np.ones((256, 1))
-        for depth, level in enumerate([two[first], *lower]):
-            own = np.where(open_to, level, 0)
-            seen = own > 0
-            kinds = seen.sum(axis=1, keepdims=True) if depth < 3 else 0
-            # After the last byte that could follow, nothing is left to escape to.
-            kinds = np.where((open_to & ~seen).any(axis=1, keepdims=True), kinds, 0)
-            total = own.sum(axis=1, keepdims=True) + kinds
-            result += np.where(seen, escape * own / np.maximum(total, 1), 0)
-            escape = escape * np.where(total > 0, kinds / np.maximum(total, 1), 1)
-            open_to &= ~seen
-        out[first] = np.log10(result)
-    return out.reshape(-1)
-
-
-def learn(docs: DataFrame) -> np.ndarray:
-    """The table of log10 probabilities after all texts of ``docs``."""
-    found = docs.select("text").mapInPandas(_count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(GRAMS, np.int64)
-    counts[found["gram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return log_probabilities(counts)
+def learn(docs: DataFrame, most_grams: int = 4_000_000) -> ByteModel:
+    """The model after all texts of ``docs``."""
+    found = (docs.select("text").mapInPandas(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n"), "gram").limit(most_grams).toPandas())
+    return ByteModel(found["gram"].to_numpy(np.uint64), found["n"].to_numpy(np.int64))
 
 
 def _pack(words: np.ndarray) -> bytes:
@@ -123,7 +153,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     have only an end.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    table = docs.sparkSession.sparkContext.broadcast(learn(docs.where("NOT held_out")))
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs.where("NOT held_out")))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = TaskContext.get().partitionId() << 24
@@ -145,7 +175,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text.lower().split()] + [0], np.int64)
                 if not out:
                     learned.append(ids)
-                rows.append((doc_id, out, float(table.value[grams(text)].sum(dtype=np.float64)), _pack(ids)))
+                rows.append((doc_id, out, float(model.value.log_probabilities(grams(text)).sum()), _pack(ids)))
                 size += len(text)
                 if size >= CHUNK_BYTES:
                     yield from chunk_rows()
