@@ -177,9 +177,8 @@ def _verdict(measured: DataFrame, model: VoteModel, threshold: float) -> DataFra
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    The texts are measured twice, once to learn and once to filter, which is
-    cheaper than storing or shuffling them.
+    Measured texts are stored before they are filtered: Spark would else move
+    the filter, and with it the measures, to places where they run many times.
     """
-    model = learn(measure(docs, ["doc_id"]))
-    kept = _verdict(measure(docs, docs.columns), model, threshold).where("kept")
-    return kept.select("document.*")
+    measured = materialise(measure(docs, docs.columns))
+    return _verdict(measured, learn(measured), threshold).where("kept").select("document.*")
