@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import byte_model, decontamination, near_duplicates, personal_data, perspectives, pieces, quality_ranker, quality_rules, sharding
+from marketbars.llm import byte_model, decontamination, near_duplicates, personal_data, perspectives, pieces, quality_ranker, quality_rules, repeated_passages, sharding
 from marketbars.llm.text import read
 
 
@@ -74,3 +74,8 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document is, learned from those outside fold 1 of 5."""
     return byte_model.score(read(spark, tables, "documents"), F.coalesce(_fold(5) == 1, F.lit(False)))
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier."""
+    return repeated_passages.remove_repeats(read(spark, tables, "documents"))
