@@ -1,7 +1,7 @@
 """Removes passages that occur earlier in the corpus, byte by byte.
 
 A byte goes if it lies in a string of 100 bytes that also starts earlier.  Equal
-strings are brought together by anchors: of all 32-byte grams in a window of 100
+strings are brought together by anchors: of all 48-byte grams in a window of 100
 bytes, the one with the smallest hash is the window's anchor, and equal windows
 have equal anchors in equal places.  Only surroundings of anchors that occur
 twice are collected.  Each batch of them is sorted into a Burrows-Wheeler
@@ -26,13 +26,18 @@ from pyspark.sql.window import Window
 from marketbars.llm.text import materialise
 
 LENGTH = 100
-GRAM = 32
+GRAM = 48
 REACH = LENGTH - GRAM  # an anchor lies at most so far behind its window's start
 BATCH_BYTES = 4 << 20
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
 def _sliding(f, values: np.ndarray, width: int) -> np.ndarray:
-    """``f`` (minimum or maximum) over each run of ``width`` values."""
+    """``f`` over each run of ``width`` values, from two shorter runs that may overlap."""
     have = 1
     while have < width:
         step = min(have, width - have)
@@ -46,11 +51,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     h = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    step = 1
-    while step < GRAM:
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) + h[step:] * np.uint64(0xC2B2AE3D27D4EB4F)
-        h = h ^ (h >> np.uint64(29))
-        step *= 2
+    h = _sliding(lambda a, b: _mix(a * np.uint64(3) + b), h, GRAM)
     least = _sliding(np.minimum, h, REACH + 1)
     edge = np.zeros(REACH, np.uint64)
     chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), REACH + 1) == h)
@@ -187,36 +188,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many repeat earlier ones, in how many runs, and what is left as SHA-256.
 
     Earlier means a smaller ``doc_id``, or an earlier place in the same text; a
-    NULL ``doc_id`` comes last.  Of rows with equal text the first is judged and
-    the others count as its copies.  NULL texts are empty.
+    NULL ``doc_id`` comes last.  Of equal texts the one with the smallest id is
+    judged, and all others count as its copies; rows that repeat both are judged
+    alike.  NULL texts are empty.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    rows = rows.withColumn("text_id", F.md5("bytes"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
     last = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    owners = rows.groupBy("text_id").agg(F.min(last).alias("owner"))
+    rows = docs.select("doc_id", last.alias("rank"), text.alias("bytes"), F.unhex(F.md5(text)).alias("text_id"))
+    # Each text is shuffled once, and that exchange serves all three uses below.
     texts = rows.where(F.octet_length("bytes") >= LENGTH).groupBy("text_id").agg(
-        F.min(last).alias("doc_id"), F.first("bytes").alias("bytes"))
-    texts = materialise(texts.select("doc_id", "text_id", "bytes"))
-    places = texts.select("text_id", "bytes").mapInPandas(_find_anchors, "text_id string, place long, anchor long")
+        F.min("rank").alias("owner"), F.first("bytes").alias("bytes"))
+    places = texts.select("text_id", "bytes").mapInPandas(_find_anchors, "text_id binary, place long, anchor long")
     met = (places.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
            .groupBy("text_id").agg(F.collect_list(F.struct("place", "anchor")).alias("met")))
-    around = texts.join(met, "text_id").select("doc_id", "text_id", "bytes", "met").mapInPandas(
-        _surroundings, "doc_id long, text_id string, anchor long, start long, around binary")
-    spans = (around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_batches, "text_id string, a long, b long")
+    around = texts.join(met, "text_id").select("owner", "text_id", "bytes", "met").mapInPandas(
+        _surroundings, "doc_id long, text_id binary, anchor long, start long, around binary")
+    spans = (around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_batches, "text_id binary, a long, b long")
              .groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    judged = materialise(texts.join(spans, "text_id", "left").select("text_id", cut("bytes", "spans").alias("own"))
-                         .select("text_id", "own.*"))
-    order = Window.partitionBy("text_id", "doc_id").orderBy("doc_id")
-    size = F.octet_length(F.coalesce("text", F.lit("")))
-    every = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_id"),
-                        size.cast("long").alias("size"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("whole"))
-    every = every.join(owners, "text_id").join(judged, "text_id", "left")
-    own = (last == F.col("owner")) & (F.row_number().over(order) == 1)
-    copy = F.col("n_bytes").isNotNull() & ~F.col("own")
-    pick = lambda short, copied, name: F.when(F.col("n_bytes").isNull(), short).when(copy, copied).otherwise(F.col(name))
-    return every.withColumn("own", own).select(
-        "doc_id", F.col("size").alias("n_bytes"),
-        pick(F.lit(0), F.col("size"), "n_removed").cast("long").alias("n_removed"),
-        pick(F.lit(0), F.lit(1), "n_spans").cast("long").alias("n_spans"),
-        pick(F.col("whole"), F.sha2(F.lit(""), 256), "kept_sha256").alias("kept_sha256"))
+    judged = materialise(texts.join(spans, "text_id", "left").select("text_id", "owner", cut("bytes", "spans").alias("cut"))
+                         .select("text_id", "owner", "cut.*").drop("n_bytes"))
+
+    every = rows.select("doc_id", "rank", "text_id", F.octet_length("bytes").cast("long").alias("n_bytes"),
+                        F.sha2("bytes", 256).alias("whole")).join(judged, "text_id", "left")
+    pick = lambda short, copied, name: (F.when(F.col("owner").isNull(), short)
+                                        .when(F.col("owner") != F.col("rank"), copied).otherwise(F.col(name)).alias(name))
+    return every.select(
+        "doc_id", "n_bytes", pick(F.lit(0).cast("long"), F.col("n_bytes"), "n_removed"),
+        pick(F.lit(0).cast("long"), F.lit(1).cast("long"), "n_spans"),
+        pick(F.col("whole"), F.sha2(F.lit("").cast("binary"), 256), "kept_sha256"))
