@@ -60,14 +60,17 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Starts of all rotations of ``text`` in order, by doubling the compared length."""
-    rank, step = text.astype(np.int64), 1
+    key, step = text.astype(np.int64), 7
+    for k in range(1, step):
+        key = key << 8 | np.roll(text, -k)
     while True:
-        order = np.argsort(key := rank << 32 | np.roll(rank, -step), kind="stable")
-        new = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
-        rank[order] = new
-        step *= 2
-        if new[-1] == len(text) - 1 or step >= len(text):
+        order = np.argsort(key)
+        rank = np.empty(len(text), np.int64)
+        rank[order] = ranks = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
+        if ranks[-1] == len(text) - 1 or step >= len(text):
             return order
+        key = rank << 32 | np.roll(rank, -step)
+        step *= 2
 
 
 def shared_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -160,12 +163,17 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["doc_id", "text_id", "anchor", "start", "around"]
     for batch in batches:
-        for doc_id, text_id, text, met in batch.itertuples(index=False):
-            starts = [max(0, m["place"] - REACH) for m in met]
-            yield pd.DataFrame({
-                "doc_id": doc_id, "text_id": text_id, "anchor": [m["anchor"] for m in met], "start": starts,
-                "around": [text[a:m["place"] + LENGTH] for a, m in zip(starts, met)]})
+        rows = []
+        for owner, text_id, text, places, hashes in batch.itertuples(index=False):
+            for place, anchor in zip(places.tolist(), hashes.tolist()):
+                start = max(0, place - REACH)
+                rows.append((owner, text_id, anchor, start, text[start:place + LENGTH]))
+            if len(rows) >= 20_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -195,13 +203,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     last = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     rows = docs.select("doc_id", last.alias("rank"), text.alias("bytes"), F.unhex(F.md5(text)).alias("text_id"))
-    # Each text is shuffled once, and that exchange serves all three uses below.
-    texts = rows.where(F.octet_length("bytes") >= LENGTH).groupBy("text_id").agg(
+    # Each text is shuffled once: that exchange serves all three uses below, as
+    # long as they read the same columns and tests for NULL.
+    texts = rows.where((F.octet_length("bytes") >= LENGTH) & F.col("text_id").isNotNull()).groupBy("text_id").agg(
         F.min("rank").alias("owner"), F.first("bytes").alias("bytes"))
-    places = texts.select("text_id", "bytes").mapInPandas(_find_anchors, "text_id binary, place long, anchor long")
+    places = texts.select("owner", "text_id", "bytes").mapInPandas(_find_anchors, "text_id binary, place long, anchor long")
     met = (places.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
            .groupBy("text_id").agg(F.collect_list(F.struct("place", "anchor")).alias("met")))
-    around = texts.join(met, "text_id").select("owner", "text_id", "bytes", "met").mapInPandas(
+    around = texts.join(met, "text_id").select("owner", "text_id", "bytes", "met.place", "met.anchor").mapInPandas(
         _surroundings, "doc_id long, text_id binary, anchor long, start long, around binary")
     spans = (around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_batches, "text_id binary, a long, b long")
              .groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
