@@ -25,7 +25,7 @@ MAX_REPEATED_PERCENT = 30
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes good up to ``good``, bad from ``bad``, and abstains between."""
+    """Votes good up to ``good``, bad from ``bad``, and abstains between or without words."""
 
     name: str
     share: str
@@ -38,11 +38,11 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols / n_words", 0.02, 0.1),
-    Rule("capitals", "n_capitals / word_chars", 0.1, 0.3),
-    Rule("stutter", "n_stutters / n_words", 0.05, 0.2),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.1, 0.4),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.05, 0.2),
+    Rule("symbols", "try_divide(n_symbols, n_words)", 0.02, 0.1),
+    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.1, 0.3),
+    Rule("stutter", "try_divide(n_stutters, n_words)", 0.05, 0.2),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.1, 0.4),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.05, 0.2),
 )
 
 
