@@ -73,22 +73,13 @@ def refresh_models(wh: Warehouse) -> bool:
     return True
 
 
-def append_day(wh: Warehouse, lines: DataFrame, drop: Optional[Drop] = None) -> int:
-    """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table.
-
-    The names of files holding rejects are collected while the raw rows are
-    written; only those files are read again for the rejects table (all the
-    lines again when no ``drop`` is given to read them from).
-    """
+def append_day(wh: Warehouse, lines: DataFrame) -> int:
+    """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table."""
     seen = Observation("day_lines")
-    counted = lines.observe(seen, F.collect_set(
-        F.when(~bars.line_parses(), F.col("source_file"))).alias("files"))
+    counted = lines.observe(seen, F.count_if(~bars.line_parses()).alias("rejects"))
     n_rows = wh.append_raw(bars.keyed_bars(bars.parse_bars(counted)))
-    bad_files = sorted(seen.get["files"] or [])
-    if bad_files:
-        source = lines if drop is None else drop.lines_of_paths(bad_files)
-        wh.append_rejects(bars.rejected_rows(source).withColumn("load_date",
-                                                                folder_day("source_file")))
+    if seen.get["rejects"]:
+        wh.append_rejects(bars.rejected_rows(lines).withColumn("load_date", folder_day("source_file")))
     return n_rows
 
 
@@ -138,7 +129,7 @@ def load_day(wh: Warehouse, drop: Drop, day,
         return DayLoad(day, NO_DATA)
     merge = incremental and context.models_current
     context.models_current = False
-    n_rows = append_day(wh, drop.lines([day]), drop)
+    n_rows = append_day(wh, drop.lines([day]))
     if after_append is not None:
         after_append(day)
     if merge:
@@ -198,7 +189,13 @@ def folder_days(drop: Drop) -> list:
 
 
 def replay(wh: Warehouse, drop: Drop) -> list:
-    """Load every folder day in date order, one day at a time."""
+    """Load every folder day in date order, one day at a time, up to the first
+    one whose staging check fails."""
     days = folder_days(drop)
     context = LoadContext.of(wh, drop, days)
-    return [load_day(wh, drop, day, context=context) for day in days]
+    out = []
+    for day in days:
+        out.append(load_day(wh, drop, day, context=context))
+        if out[-1].status == CHECK_FAILED:
+            break
+    return out

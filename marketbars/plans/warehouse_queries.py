@@ -33,7 +33,7 @@ def _day(day) -> dt.date:
 
 
 def drop_of(tables: MarketTables) -> LandedDrop:
-    return LandedDrop(tables.minute_bars_scan, tables.file_drops)
+    return LandedDrop(tables.minute_bars, tables.file_drops)
 
 
 def previously_loaded_lines(tables: MarketTables) -> DataFrame:
@@ -128,6 +128,16 @@ def load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame
                                  jobs.DAY_STATUS_SCHEMA)
 
 
+def incremental_load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Load one day by merging it into standing models; the whole summary after the run."""
+    drop = drop_of(MarketTables(spark, tables_dir))
+    wh = seeded_warehouse(spark, tables_dir, "incremental-load")
+    context = jobs.LoadContext.of(wh, drop, [_day(day)])
+    context.models_current = jobs.refresh_models(wh)
+    jobs.load_day(wh, drop, _day(day), context=context, incremental=True)
+    return wh.summary()
+
+
 # Every prefix of the pending days with data is staged on its own: the first
 # prefix whose staged rows hold a NULL ISIN marks the failing day.
 BACKFILL_MONTHS_SQL = "WITH" + LOADED_KEYED_CTE + f""",

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.functions.parsing import folder_day, is_csv_path
 from marketbars.schema import BAR_COLUMNS, RAW_LINE_SCHEMA
-from marketbars.sources.tables import spread
+from marketbars.sources.partitions import path_exists
 
 # Last two segments of a file path: the drop-relative object name.
 RELATIVE_PATH_PATTERN = r"([^/]+/[^/]+)$"
@@ -50,10 +50,6 @@ class Drop:
                                                               for d in days]))
         return listing
 
-    def lines_of_paths(self, paths: list[str]) -> DataFrame:
-        """Lines of a short list of named objects."""
-        raise NotImplementedError
-
     def lines_of_files(self, files: DataFrame, days=None) -> DataFrame:
         """Lines of the listed files only (a semi join on the object path)."""
         return self.lines(days).join(files.select(F.col("path").alias("source_file")),
@@ -63,8 +59,7 @@ class Drop:
 class LandedDrop(Drop):
     """Lines already landed as a table; ``source_file`` names each line's object.
 
-    Day filters are applied to the table scan (a prefix filter Parquet can use)
-    before the lines are spread over the cluster.
+    Day filters are prefix filters that reach the table scan.
     """
 
     def __init__(self, lines: DataFrame, listing: DataFrame):
@@ -83,12 +78,9 @@ class LandedDrop(Drop):
             for p in prefixes:
                 cond = cond | F.col("source_file").startswith(p)
             lines = lines.where(cond)
-        return spread(lines)
+        return lines
 
 
-    def lines_of_paths(self, paths: list[str]) -> DataFrame:
-        return spread(self._lines.where(F.col("source_file").isin(list(paths))))
-
 
 class FolderDrop(Drop):
     """CSV files under ``root/<YYYY-MM-DD>/`` (RFC 4180 quoting, header line).
@@ -136,24 +128,15 @@ class FolderDrop(Drop):
         return [f"{self.root}/{d}" for d in days]
 
     def lines(self, days=None) -> DataFrame:
-        paths = self.folder_paths(days)
-        if days is not None:
-            paths = [p for p in paths if _exists(self.spark, p)]
-            if not paths:
-                return self.spark.createDataFrame(
-                    [], StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())]))
-        return self.read_paths(paths)
-
-    def lines_of_paths(self, paths: list[str]) -> DataFrame:
-        return self.read_paths([f"{self.root}/{p}" for p in paths])
+        return self._lines_under(self.folder_paths(days))
 
     def lines_of_year(self, year: int) -> DataFrame:
-        """Lines of every day folder of one year."""
-        return self.read_paths([f"{self.root}/{year}-*"])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+        """Lines of every day folder of one year; none if it has no folders."""
+        return self._lines_under([f"{self.root}/{year}-*"])
+
+    def _lines_under(self, patterns: list[str]) -> DataFrame:
+        found = [p for p in patterns if path_exists(self.spark, p)]
+        if found:
+            return self.read_paths(found)
+        return self.spark.createDataFrame(
+            [], StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())]))

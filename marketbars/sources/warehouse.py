@@ -26,6 +26,7 @@ from marketbars.operators.bars import REJECT_OUTPUT
 from marketbars.operators.daily import with_month
 from marketbars.schema import (LEDGER_SCHEMA, RAW_COLUMNS, RAW_LINE_SCHEMA, STAGED_COLUMNS,
                                SUMMARY_COLUMNS)
+from marketbars.sources.partitions import rebalanced, replace_partitions
 
 
 def _raw_schema() -> StructType:
@@ -71,8 +72,7 @@ class Warehouse:
         """Appends keyed rows (no duplicate check); returns the rows written,
         counted while writing."""
         seen = Observation("raw_append")
-        (keyed.select(*RAW_COLUMNS)
-         .observe(seen, F.count(F.lit(1)).alias("n"))
+        (keyed.select(*RAW_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n"))
          .write.mode("append").partitionBy("load_date").parquet(self.path("raw")))
         return int(seen.get["n"])
 
@@ -88,22 +88,24 @@ class Warehouse:
     def staged(self) -> DataFrame:
         return self._read("staged", STAGED_SCHEMA)
 
+    def staged_by_month(self) -> DataFrame:
+        """Staged rows with the stored ``month``, so that filters on it prune partitions."""
+        return self._read("staged", StructType([*STAGED_SCHEMA.fields, StructField("month", DateType())]))
+
     def replace_staged(self, staged: DataFrame) -> int:
         """Replaces the whole staged table; returns how many written rows have a
         NULL ISIN, counted while writing (the staging test needs no extra pass)."""
         seen = Observation("staged_rebuild")
-        (staged.select(*STAGED_COLUMNS)
+        (rebalanced(staged.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month")), "month")
          .observe(seen, F.count_if(F.col("isin").isNull()).alias("null_isin"))
-         .withColumn("month", F.trunc("date", "month"))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month").parquet(self.path("staged")))
         return int(seen.get["null_isin"])
 
-    def overwrite_staged_months(self, rows: DataFrame) -> None:
-        """Rewrites only the month partitions present in ``rows``."""
-        (rows.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.path("staged")))
+    def overwrite_staged_months(self, rows: DataFrame, months: list) -> None:
+        """Replaces the month partitions ``months`` with ``rows``."""
+        replace_partitions(rows.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month")),
+                           self.path("staged"), "month", months)
 
     # summary ------------------------------------------------------------
 
@@ -112,15 +114,13 @@ class Warehouse:
 
     def replace_summary(self, summary: DataFrame) -> None:
         """Replaces the whole summary, partitioned by month of date."""
-        (with_month(summary.select(*SUMMARY_COLUMNS))
+        (rebalanced(with_month(summary.select(*SUMMARY_COLUMNS)), "month")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month").parquet(self.path("summary")))
 
-    def overwrite_summary_months(self, rows: DataFrame) -> None:
-        """Rewrites only the month partitions present in ``rows`` (with ``month``)."""
-        (rows.select(*SUMMARY_COLUMNS, "month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.path("summary")))
+    def overwrite_summary_months(self, rows: DataFrame, months: list) -> None:
+        """Replaces the month partitions ``months`` with ``rows`` (with ``month``)."""
+        replace_partitions(rows.select(*SUMMARY_COLUMNS, "month"), self.path("summary"), "month", months)
 
     # ledger -------------------------------------------------------------
 
@@ -138,9 +138,6 @@ class Warehouse:
             F.lit(str(day)).cast("date").alias("load_date"),
             load_stamp().alias("last_modified_date")))
 
-    def is_loaded(self, day) -> bool:
-        return not self.ledger().where(F.col("load_date") == F.lit(str(day)).cast("date")).isEmpty()
-
     def loaded_days(self) -> set:
         """Every day the ledger holds (a short list: one entry per calendar day)."""
         return {r.load_date for r in self.ledger().select("load_date").distinct().collect()}

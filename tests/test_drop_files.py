@@ -80,6 +80,28 @@ def test_convert_to_lake_and_rerun(spark, tmp_path):
     assert {r.load_date for r in picked} == {dt.date(2022, 3, 1)}
 
 
+def test_rerun_clears_days_without_rows_or_rejects(spark, tmp_path):
+    root = write_drop(str(tmp_path / "drop"))
+    lake, rejects = str(tmp_path / "lake"), str(tmp_path / "rejects")
+    lake_jobs.convert_drops_to_lake(spark, root, lake, rejects, 2022)
+    # One day's files are now repaired, the other's hold no lines any more.
+    write_drop(root, {"2022-03-01/a.csv": FILES["2022-03-01/a.csv"][:2], "2022-03-02/a.csv": [],
+                      "2022-03-02/corrections_a.csv": []}, {})
+    out = lake_jobs.convert_drops_to_lake(spark, root, lake, rejects, 2022)
+    assert {r.load_date for r in out.collect()} == {dt.date(2022, 3, 1)}
+    assert spark.read.schema("reason string").parquet(rejects).count() == 0
+    assert FolderDrop(spark, root).lines_of_year(1999).count() == 0
+
+
+def test_tolerant_read_of_a_vanished_folder(spark, tmp_path):
+    root = write_drop(str(tmp_path / "drop"))
+    listing = spark.createDataFrame([("2022-03-09/gone.csv", 10, dt.datetime(2022, 3, 9))],
+                                    "path string, size_bytes long, modified_at timestamp")
+    lines, report = lake_jobs.tolerant_read(spark, root, listing, "2022-03-09")
+    assert [(r.status, r.day_complete) for r in report.collect()] == [("missing", False)]
+    assert lines.count() == 0
+
+
 def test_tolerant_read_reports_skipped_files(spark, tmp_path):
     files = dict(FILES)
     # Made-up unconvertible line for the test: text where a price belongs.
@@ -114,6 +136,18 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, tmp_path):
     assert spark.read.parquet(rej).count() == 2
 
 
+def test_stream_ingests_files_dated_weeks_before_the_newest(spark, tmp_path):
+    root = str(tmp_path / "drop")
+    raw, rej, ck = (str(tmp_path / n) for n in ("raw", "rej", "ck"))
+    write_drop(root, {"2022-03-02/a.csv": FILES["2022-03-02/a.csv"]}, {})
+    ingest.ingest_files(spark, root, raw, rej, ck).awaitTermination()
+    write_drop(root, {"2022-03-01/a.csv": FILES["2022-03-01/a.csv"]}, {}, stamp=1_646_000_000 - 40 * 86_400)
+    for _ in range(2):
+        ingest.ingest_files(spark, root, raw, rej, ck).awaitTermination()
+    assert sorted(r.source_file for r in ingest.read_ingested(spark, raw).collect()) == [
+        "2022-03-01/a.csv", "2022-03-01/a.csv", "2022-03-02/a.csv"]
+
+
 def test_stream_aggregates(spark, tmp_path):
     root = write_drop(str(tmp_path / "drop"), FILES, {})
     listing = FolderDrop(spark, root).listing()

@@ -166,3 +166,21 @@ def test_incremental_refresh_equals_full(spark):
     jobs.backfill(full2, clean_drop, clean)
     jobs.backfill(fast2, clean_drop, clean, incremental=True)
     assert summary_rows(full2.summary()) == summary_rows(fast2.summary())
+
+
+def test_merge_deletes_groups_that_lost_their_last_bar(spark):
+    # The correction spells the ISIN in lower case and wins its key.
+    rows = [line("XA", "2022-03-01", "08:00", 10.0, 5, file="2022-03-01/a.csv"),
+            line("XB", "2022-03-01", "08:00", 10.0, 5, file="2022-03-01/a.csv"),
+            line("xa", "2022-03-01", "08:00", 11.0, 5, file="2022-03-02/corrections.csv")]
+    days = [(D1, "2022-03"), (D2, "2022-03")]
+    full, merged = warehouse(spark, "t-case-full"), warehouse(spark, "t-case-merged")
+    jobs.backfill(full, make_drop(spark, rows), days)
+    jobs.backfill(merged, make_drop(spark, rows), days, incremental=True)
+    assert summary_rows(merged.summary()) == summary_rows(full.summary())
+
+
+def test_replay_stops_at_the_first_failed_check(spark):
+    rows = rows_for_days() + [line(None, "2022-03-02", "08:00", 1.0, file="2022-03-02/n.csv")]
+    out = jobs.replay(warehouse(spark, "t-replay"), make_drop(spark, rows))
+    assert [(r.load_date, r.status) for r in out] == [(D1, "loaded"), (D2, "check_failed")]
