@@ -119,11 +119,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"gram": seen[0][at:at + (1 << 16)].astype(np.int64), "n": seen[1][at:at + (1 << 16)]})
 
 
-def learn(docs: DataFrame, most_grams: int = 4_000_000) -> ByteModel:
+def learn(docs: DataFrame, most_grams: int = 1_000_000) -> ByteModel:
     """The model after all texts of ``docs``."""
     found = (docs.select("text").mapInPandas(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(most_grams).toPandas())
-    return ByteModel(found["gram"].to_numpy(np.uint64), found["n"].to_numpy(np.int64))
+             .orderBy(F.desc("n"), "gram").limit(most_grams).toArrow())
+    return ByteModel(found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy())
 
 
 def _pack(words: np.ndarray) -> bytes:
