@@ -1,6 +1,7 @@
 """Typing and keying of delivered bar lines.
 
-A line parses when its date text and minute text are each NULL or valid.
+A line parses when its date text and minute text are each NULL or valid; one
+read from CSV text must also split and hold numbers where they belong.
 Other lines are rejects, listed with the reason, so that parsed rows plus
 rejects always give back every delivered line.
 """
@@ -34,15 +35,23 @@ def line_parses() -> Column:
     return date_text_ok() & time_text_ok()
 
 
-def parse_bars(lines: DataFrame) -> DataFrame:
+def fits(lines: DataFrame) -> Column:
+    """Whether a line of ``lines`` belongs to the parsed bars.  Lines read from CSV
+    text say so in ``misfit``, which covers their number columns as well."""
+    return F.col("misfit").isNull() if "misfit" in lines.columns else line_parses()
+
+
+def parse_bars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines whose date and time parse: date as a date, time as HH:mm:ss text.
 
     Every other value passes unchanged (no trimming or case changes, ``NA``
-    stays text) and ``load_date`` is the folder day of ``source_file``.
+    stays text) and ``load_date`` is the folder day of ``source_file``.  The
+    columns ``keep`` come first.
     """
     return (lines
-            .where(line_parses())
-            .select(*[parse_date("date").alias(c) if c == "date"
+            .where(fits(lines))
+            .select(*keep,
+                    *[parse_date("date").alias(c) if c == "date"
                       else parse_time("time").alias(c) if c == "time"
                       else F.col(c) for c in BAR_COLUMNS],
                     folder_day("source_file").alias("load_date"),
@@ -51,7 +60,15 @@ def parse_bars(lines: DataFrame) -> DataFrame:
 
 def rejected_rows(lines: DataFrame) -> DataFrame:
     """Lines whose date or time text is present but invalid, with reason
-    ``date``, ``time`` or ``date_time``; texts are kept as delivered."""
+    ``date``, ``time`` or ``date_time``; texts are kept as delivered.
+
+    Lines read from CSV text also come with their ``line`` (and ``line_id``, if
+    they have one), and the reason is their ``misfit``.
+    """
+    if "misfit" in lines.columns:
+        kept = [c for c in ("line_id", "line") if c in lines.columns]
+        return (lines.where("misfit IS NOT NULL")
+                .select(*BAR_COLUMNS, "source_file", F.col("misfit").alias("reason"), *kept))
     date_bad = ~date_text_ok()
     time_bad = ~time_text_ok()
     reason = (F.when(date_bad & time_bad, F.lit("date_time"))

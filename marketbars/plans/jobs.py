@@ -76,7 +76,7 @@ def refresh_models(wh: Warehouse) -> bool:
 def append_day(wh: Warehouse, lines: DataFrame) -> int:
     """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table."""
     seen = Observation("day_lines")
-    counted = lines.observe(seen, F.count_if(~bars.line_parses()).alias("rejects"))
+    counted = lines.observe(seen, F.count_if(~bars.fits(lines)).alias("rejects"))
     n_rows = wh.append_raw(bars.keyed_bars(bars.parse_bars(counted)))
     if seen.get["rejects"]:
         wh.append_rejects(bars.rejected_rows(lines).withColumn("load_date", folder_day("source_file")))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.functions.parsing import folder_day, is_csv_path
-from marketbars.schema import BAR_COLUMNS, RAW_LINE_SCHEMA
+from marketbars.operators.csv_text import bar_lines
+from marketbars.schema import BAR_COLUMNS
 from marketbars.sources.partitions import path_exists
 
 # Last two segments of a file path: the drop-relative object name.
@@ -26,6 +26,12 @@ def relative_path(uri: Column) -> Column:
     return F.regexp_extract(uri, RELATIVE_PATH_PATTERN, 1)
 
 
+def text_lines(text: DataFrame) -> DataFrame:
+    """Bar lines of CSV files read as text, with their ``source_file``, ``line`` and ``misfit``."""
+    return bar_lines(text.select(F.col("value").alias("line"),
+                                 relative_path(F.col("_metadata.file_path")).alias("source_file")))
+
+
 def day_prefixes(days) -> list[str]:
     """Whole-day folder prefixes: ``2022-03-2/`` never matches ``2022-03-23``."""
     return [f"{d}/" for d in days]
@@ -86,7 +92,8 @@ class FolderDrop(Drop):
     """CSV files under ``root/<YYYY-MM-DD>/`` (RFC 4180 quoting, header line).
 
     Only objects named ``*.csv`` are read; ``.csv.partial`` uploads and notes
-    are skipped, and a header-only file yields no lines.  Only empty fields
+    are skipped, and a header-only file yields no lines.  Lines that do not fit the
+    schema keep their text and say why.  Only empty fields
     become NULL, so the ticker ``NA`` stays text.  Lines are never split across
     files, so large files are split into parallel tasks by the reader.
     """
@@ -106,11 +113,7 @@ class FolderDrop(Drop):
                         F.col("modificationTime").alias("modified_at")))
 
     def reader(self):
-        reader = (self.spark.read.schema(RAW_LINE_SCHEMA)
-                  .option("header", True)
-                  .option("quote", '"')
-                  .option("escape", '"')
-                  .option("mode", "PERMISSIVE")
+        reader = (self.spark.read
                   .option("pathGlobFilter", "*.csv")
                   .option("ignoreMissingFiles", True))
         if self.skip_bad_files:
@@ -118,9 +121,7 @@ class FolderDrop(Drop):
         return reader
 
     def read_paths(self, paths: list[str]) -> DataFrame:
-        return (self.reader().csv(paths)
-                .select(*BAR_COLUMNS,
-                        relative_path(F.col("_metadata.file_path")).alias("source_file")))
+        return text_lines(self.reader().text(paths))
 
     def folder_paths(self, days=None) -> list[str]:
         if days is None:
@@ -138,5 +139,4 @@ class FolderDrop(Drop):
         found = [p for p in patterns if path_exists(self.spark, p)]
         if found:
             return self.read_paths(found)
-        return self.spark.createDataFrame(
-            [], StructType(RAW_LINE_SCHEMA.fields + [StructField("source_file", StringType())]))
+        return bar_lines(self.spark.createDataFrame([], "line string, source_file string"))

@@ -77,7 +77,9 @@ class Warehouse:
         return int(seen.get["n"])
 
     def append_rejects(self, rejects: DataFrame) -> None:
-        (rejects.select(*REJECT_OUTPUT, F.col("load_date"))
+        """Appends rejected lines, with their original text where it is known."""
+        line = F.col("line") if "line" in rejects.columns else F.lit(None).cast("string").alias("line")
+        (rejects.select(*REJECT_OUTPUT, line, F.col("load_date"))
          .write.mode("append").partitionBy("load_date").parquet(self.path("rejects")))
 
     def raw_rows_by_day(self) -> DataFrame:
