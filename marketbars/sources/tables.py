@@ -31,10 +31,13 @@ class MarketTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.tables_dir, name))
 
+    def lines(self, name: str) -> DataFrame:
+        """Delivered bar lines of a feed, columns in CSV order plus ``source_file``."""
+        return self.read(name).select(*BAR_COLUMNS, "source_file")
+
     @property
     def minute_bars(self) -> DataFrame:
-        """Delivered bar lines, columns in CSV order plus ``source_file``."""
-        return self.read("minute_bars").select(*BAR_COLUMNS, "source_file")
+        return self.lines("minute_bars")
 
     @property
     def file_drops(self) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("minute_bars", "file_drops", "load_ledger", "backfill_requests")
+TABLES = ("minute_bars", "thin_bars", "drop_lines", "file_drops", "load_ledger", "backfill_requests")
 
 
 def data_root() -> str:
