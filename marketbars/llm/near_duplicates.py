@@ -5,10 +5,11 @@ signature whose entries agree between two documents with the probability of
 their weighted Jaccard similarity.  Documents that agree in a whole band of
 entries are compared exactly, and those similar enough are linked into groups.
 
-Documents with the same words are one to begin with, so copies cost nothing.  A
-band shared by many documents never yields all its pairs: each document meets
-its band's first member, and then, if that did not link them, two members
-picked by hashes that differ from band to band.
+Documents with the same words are one to begin with, so copies cost nothing.
+Each document first meets the first member of its band.  Then all members that
+this left in different groups meet each other.  A band shared by many documents
+is dealt into cells of about ``CELL`` members for that, differently in each
+band, so that the number of pairs grows with the documents and not their square.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from marketbars.llm.text import materialise
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+CELL = 16
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -174,23 +176,20 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     entries = leads.dropDuplicates(["content"]).select(
         F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))
     # Whatever is alone in its band has nobody to meet there.
-    draw = F.struct(F.xxhash64("key", "id").alias("draw"), "id")
-    buckets = entries.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.min("id").alias("first"),
-        F.min(draw)["id"].alias("low"), F.max(draw)["id"].alias("high")).where("n > 1")
-    met = materialise(entries.join(buckets, ["band", "key"]).select("id", "first", "low", "high").distinct())
+    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    cell = F.pmod(F.xxhash64("key", "id"), F.ceil(F.col("n") / CELL))
+    met = materialise(entries.join(buckets, ["band", "key"])
+                      .select("id", "first", F.xxhash64("band", "key", cell).alias("cell")))
     known = docs.select(F.col("doc_id").alias("id"), "text").join(met.select("id").distinct(), "id", "left_semi")
     sets = materialise(known.dropDuplicates(["id"]).select("id", F.pandas_udf(_multiset, "binary")("text").alias("bag")))
 
-    def pairs(*others: str) -> DataFrame:
-        met_with = met.select(F.col("id").alias("x"), F.explode(F.array(*others)).alias("y")).where("x <> y")
-        return met_with.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-
-    links = materialise(_verified(pairs("first"), sets, least))
+    with_first = met.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = materialise(_verified(with_first, sets, least))
     roots = groups_of(links)
-    root = lambda x: roots.select(F.col("id").alias(x), F.col("root").alias(f"root_{x}"))
-    apart = (pairs("low", "high").join(root("a"), "a", "left").join(root("b"), "b", "left")
-             .where("root_a IS NULL OR root_b IS NULL OR root_a <> root_b").select("a", "b"))
+    placed = met.select("id", "cell", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    member = lambda x: placed.select("cell", F.col("id").alias(x), F.col("root").alias(f"root_{x}"), F.col("first").alias(f"first_{x}"))
+    apart = (member("a").join(member("b"), "cell").where("a < b AND root_a <> root_b AND a <> first_b")
+             .select("a", "b").distinct())
     roots = groups_of(links.union(_verified(apart, sets, least)))
     grouped = (contents.join(roots, "id", "left")
                .select("content", F.coalesce("root", "id").alias("group_id")))
