@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.text import materialise
+from marketbars.llm.text import materialise, stored
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
@@ -142,12 +142,14 @@ def groups_of(links: DataFrame) -> DataFrame:
     """
     both = materialise(links.select("a", "b").union(links.select("b", "a")).distinct())
     roots = materialise(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("root")))
-    total = None
+    total, rounds = None, 0
     while True:
+        rounds += 1
         heard = both.join(roots, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "root")
         near = heard.union(roots).groupBy("id").agg(F.min("root").alias("root"))
         jump = roots.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        roots = materialise(near.join(jump, "root").select("id", F.least("root", "next").alias("root")))
+        keep = stored if rounds % 4 == 0 else materialise
+        roots = keep(near.join(jump, "root").select("id", F.least("root", "next").alias("root")))
         now = roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
         if now == total:
             return roots

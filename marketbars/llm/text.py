@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.session import checkpoint_root
+from marketbars.session import checkpoint_root, scratch_dir
 from marketbars.sources.tables import table_path
 
 ASCII_SPACE = " \t\n\u000b\f\r"
@@ -22,6 +22,17 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialise``, for results that a loop joins again and again.
+
+    A checkpoint keeps the estimated size of its plan, which grows with the power
+    of the rounds; a written table has the size of its files.
+    """
+    path = scratch_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; NULL and blank texts have none."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(ASCII_SPACE))
