@@ -6,10 +6,11 @@ their weighted Jaccard similarity.  Documents that agree in a whole band of
 entries are compared exactly, and those similar enough are linked into groups.
 
 Documents with the same words are one to begin with, so copies cost nothing.
-Each document first meets the first member of its band.  Then all members that
-this left in different groups meet each other.  A band shared by many documents
-is dealt into cells of about ``CELL`` members for that, differently in each
-band, so that the number of pairs grows with the documents and not their square.
+Each document first meets the first member of its band.  Where a band still holds
+several groups after that, a search without gaps follows for its members.  All
+shingles have one order, rare ones first.  Two texts that are similar enough share
+one of the first shingles of both, so only those are joined, and the number of
+pairs follows what texts have in common beyond a shared template.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from marketbars.llm.text import materialise, stored
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-CELL = 16
+COUNTERS = 1 << 22
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -163,6 +164,74 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike >= least).select("a", "b")
 
 
+def _elements(bag: bytes) -> np.ndarray:
+    """A hash for each element of a multiset from ``_multiset``, repeated ones told apart."""
+    hashes, n = np.frombuffer(bag, "<u8").reshape(2, -1)
+    n = n.astype(np.int64)
+    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return _mix(np.repeat(hashes, n) + nth.astype(np.uint64) * _GOLDEN)
+
+
+def _counter(elements: np.ndarray) -> np.ndarray:
+    return (elements % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for bag in batch["bag"]:
+            np.add.at(total, _counter(_elements(bag)), 1)
+    used = np.flatnonzero(total)
+    for at in range(0, len(used), 1 << 16):
+        some = used[at:at + (1 << 16)]
+        yield pd.DataFrame({"counter": some, "n": total[some]})
+
+
+def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs of ``sets`` (id, root, bag) with different roots that may be similar enough.
+
+    Elements are ordered by how common they are, as told by counters that several
+    may share; any fixed order gives all pairs, a good one gives few others.  If
+    the first element that two sets share is at places i and j, they share at most
+    the min(size - place) elements from there on.  That must reach the overlap that
+    ``least`` asks for, so each set needs only its first elements, and the smaller
+    set of a pair still fewer.
+    """
+    tally = (sets.select("bag").mapInPandas(_tally, "counter int, n long").groupBy("counter")
+             .agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    common = np.zeros(COUNTERS, np.int64)
+    common[tally["counter"].to_numpy()] = tally["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def first_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                some = batch.iloc[at:at + 200]
+                sizes, firsts = [], []
+                for bag in some["bag"]:
+                    elements = _elements(bag)
+                    order = np.lexsort((elements, shared.value[_counter(elements)]))
+                    sizes.append(len(order))
+                    firsts.append(elements[order[:int(len(order) * (1 - least) + 1e-6) + 1]].view(np.int64))
+                n = [len(x) for x in firsts]
+                yield pd.DataFrame({
+                    "id": np.repeat(some["id"].to_numpy(), n), "root": np.repeat(some["root"].to_numpy(), n),
+                    "size": np.repeat(sizes, n), "place": np.concatenate([np.arange(k) for k in n]),
+                    "element": np.concatenate(firsts)})
+
+    first = materialise(sets.select("id", "root", "bag").mapInPandas(
+        first_elements, "id long, root long, size long, place long, element long"))
+    side = lambda x: first.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "root", "size", "place")])
+    # With a small margin for rounding.
+    enough = lambda x, both: F.col(f"size_{x}") - F.col(f"place_{x}") >= both * (least / (1 + least)) - 1e-6
+    both = F.col("size_a") + F.col("size_b")
+    smaller = side("a").where(enough("a", 2 * F.col("size_a")))
+    ordered = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
+    return (smaller.join(side("b"), "element")
+            .where(ordered & (F.col("root_a") != F.col("root_b")) & enough("a", both) & enough("b", both))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``group_id`` and ``is_first``.
 
@@ -179,20 +248,19 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))
     # Whatever is alone in its band has nobody to meet there.
     buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    cell = F.pmod(F.xxhash64("key", "id"), F.ceil(F.col("n") / CELL))
-    met = materialise(entries.join(buckets, ["band", "key"])
-                      .select("id", "first", F.xxhash64("band", "key", cell).alias("cell")))
+    met = materialise(entries.join(buckets, ["band", "key"]).select("id", "first", F.xxhash64("band", "key").alias("bucket")))
     known = docs.select(F.col("doc_id").alias("id"), "text").join(met.select("id").distinct(), "id", "left_semi")
     sets = materialise(known.dropDuplicates(["id"]).select("id", F.pandas_udf(_multiset, "binary")("text").alias("bag")))
 
     with_first = met.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = materialise(_verified(with_first, sets, least))
     roots = groups_of(links)
-    placed = met.select("id", "cell", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    member = lambda x: placed.select("cell", F.col("id").alias(x), F.col("root").alias(f"root_{x}"), F.col("first").alias(f"first_{x}"))
-    apart = (member("a").join(member("b"), "cell").where("a < b AND root_a <> root_b AND a <> first_b")
-             .select("a", "b").distinct())
-    roots = groups_of(links.union(_verified(apart, sets, least)))
+    placed = met.select("id", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = materialise(placed.join(split, "bucket", "left_semi").select("id", "root").distinct())
+    if not apart.isEmpty():
+        found = _verified(similar_pairs(apart.join(sets, "id"), least), sets, least)
+        roots = groups_of(links.union(found))
     grouped = (contents.join(roots, "id", "left")
                .select("content", F.coalesce("root", "id").alias("group_id")))
     return (sketched.select("doc_id", "content").join(grouped, "content")
