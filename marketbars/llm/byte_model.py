@@ -4,11 +4,16 @@ The model is a trie of byte contexts.  It predicts each byte from the longest
 context before it that the corpus has; a byte not seen there is predicted by an
 escape to the context shortened by its oldest byte, and so on down to a uniform
 choice.  Each time the bytes that the longer context would have predicted itself
-are left out.  Counts cover the whole corpus; the trie keeps the ``most_grams``
-most frequent ends of its longest paths, which bounds what every task holds.
+are left out.  Counts cover the whole corpus.
+
+The trie grows with the corpus, so no task holds all of it.  Paths of up to
+``SHARED`` bytes of context are few and go to every task.  Longer ones are dealt out
+by the ``SHARED + 1`` bytes before the last, as all that a byte's prediction needs
+besides has these in common.  Only the distinct grams of a chunk of texts travel,
+and their probabilities return to the chunk.
 
 The baseline needs the corpus count of every word of every text.  Tasks number
-the words of a chunk of texts, only the distinct words of a chunk travel to be
+the words of a chunk, only the distinct words of a chunk travel to be
 counted, and the counts return to the chunk's texts.
 """
 
@@ -29,7 +34,8 @@ from marketbars.llm.text import materialise
 
 # UTF-8 never uses these bytes: the first stands before each text, the other ends it.
 BEFORE, END = b"\xfe", b"\xff"
-CONTEXT = 5
+CONTEXT, SHARED = 5, 2
+BRANCH_GRAMS = 1 << 17
 BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 32 << 20
 END_WORD = b""
@@ -68,11 +74,15 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class ByteModel:
-    """log10 probabilities of bytes by partial matching, from counts of grams."""
+    """log10 probabilities of bytes by partial matching, from counts of grams.
+
+    With ``shorter``, a model of shorter contexts, only levels beyond its own are built.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.levels = []
-        for context in range(CONTEXT + 1 if len(keys) else 0):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, longest: int = CONTEXT,
+                 shorter: ByteModel | None = None) -> None:
+        self.levels = list(shorter.levels) if shorter else []
+        for context in range(len(self.levels), longest + 1 if len(keys) else 0):
             own, n = _sums(_shorter(keys, context), counts)
             lower = 10.0 ** self.log_probabilities(_shorter(own, context - 1) if context else own)
             contexts, total = _sums(own >> np.uint64(8), n)
@@ -100,30 +110,81 @@ class ByteModel:
         return out
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen, waiting, size = _sums(np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+class GramCounts:
+    """Distinct grams of the texts added, and how often each occurs in those to learn from."""
+
+    def __init__(self, context: int = CONTEXT) -> None:
+        self.context, self.waiting, self.size = context, {True: [], False: []}, 0
+        self.keys, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, text: bytes, learned: bool = True) -> None:
+        self.waiting[learned].append(_shorter(grams(text), self.context))
+        self.size += len(text) + 1
+        if self.size >= BATCH_BYTES:
+            self.merge()
+
+    def merge(self) -> None:
+        for learned, waiting in self.waiting.items():
+            if waiting:
+                keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+                self.keys, self.n = _sums(np.concatenate([self.keys, keys]), np.concatenate([self.n, n * learned]))
+        self.waiting, self.size = {True: [], False: []}, 0
+
+
+def _rows(keys: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
+    for at in range(0, len(keys), 1 << 16):
+        part = slice(at, at + (1 << 16))
+        yield pd.DataFrame({"gram": keys[part].astype(np.int64)} | {
+            name: x[part] if isinstance(x, np.ndarray) else x for name, x in columns.items()})
+
+
+def learn(docs: DataFrame, context: int = CONTEXT) -> ByteModel:
+    """The model after all texts of ``docs``, with contexts of up to ``context`` bytes, in one piece."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = GramCounts(context)
+        for batch in batches:
+            for text in batch["text"]:
+                counts.add(_bytes(text))
+        counts.merge()
+        yield from _rows(counts.keys, n=counts.n)
+
+    found = (docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .toArrow())
+    return ByteModel(found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy(), context)
+
+
+def _pack_grams(counts: GramCounts) -> bytes:
+    return zlib.compress(np.diff(counts.keys, prepend=np.uint64(0)).tobytes() + counts.n.astype("<u8").tobytes(), 1)
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return _sums(np.concatenate([seen[0], keys]), np.concatenate([seen[1], n]))
 
+def _unpack_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for text in batch["text"]:
-            waiting.append(grams(_bytes(text)))
-            size += len(waiting[-1])
-            if size >= BATCH_BYTES:
-                seen, waiting, size = merged(), [], 0
-    if waiting:
-        seen = merged()
-    for at in range(0, len(seen[0]), 1 << 16):
-        yield pd.DataFrame({"gram": seen[0][at:at + (1 << 16)].astype(np.int64), "n": seen[1][at:at + (1 << 16)]})
+        for chunk, packed in batch[["chunk", "grams"]].itertuples(index=False):
+            steps, n = np.frombuffer(zlib.decompress(packed), "<u8").reshape(2, -1)
+            yield from _rows(np.cumsum(steps, dtype=np.uint64), n=n.astype(np.int64), chunk=chunk)
+
+
+def gram_probabilities(counts: DataFrame, shared: ByteModel) -> DataFrame:
+    """``gram`` and its log10 probability ``value``, for all of ``counts`` (gram, n); n is 0 for those not learned."""
+    known = counts.sparkSession.sparkContext.broadcast(shared)
+
+    def branch(found: pd.DataFrame) -> pd.DataFrame:
+        keys, n = found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+        model = ByteModel(keys[n > 0], n[n > 0], shorter=known.value)
+        return pd.DataFrame({"gram": found["gram"], "value": model.log_probabilities(keys)})
+
+    before = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
+    branches = counts.count() // BRANCH_GRAMS + 1
+    return (counts.groupBy(F.pmod(F.xxhash64(before), F.lit(branches)).alias("branch"))
+            .applyInPandas(branch, "gram long, value double"))
 
 
-def learn(docs: DataFrame, most_grams: int = 1_000_000) -> ByteModel:
-    """The model after all texts of ``docs``."""
-    found = (docs.select("text").mapInPandas(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(most_grams).toArrow())
-    return ByteModel(found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy())
+def _add_up(values: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+    """The score of each of a chunk's texts, from the probabilities of the chunk's grams."""
+    order = np.argsort(values["gram"].to_numpy())
+    keys, value = values["gram"].to_numpy()[order].astype(np.uint64), values["value"].to_numpy()[order]
+    scores = [float(value[np.searchsorted(keys, grams(zlib.decompress(text)))].sum()) for text in docs["packed"]]
+    return docs[["chunk", "doc_id", "held_out", "bag"]].astype({"doc_id": "Int64"}).assign(score=scores)
 
 
 def _pack(words: np.ndarray) -> bytes:
@@ -153,21 +214,24 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     have only an end.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs.where("NOT held_out")))
+    shared = learn(docs.where("NOT held_out"), SHARED)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = TaskContext.get().partitionId() << 24
-        vocabulary, learned, rows, size = {END_WORD: 0}, [], [], 0
+        vocabulary, learned, rows, size, counts = {END_WORD: 0}, [], [], 0, GramCounts()
 
         def chunk_rows() -> Iterator[pd.DataFrame]:
             n = np.bincount(np.concatenate(learned), minlength=len(vocabulary)) if learned else np.zeros(len(vocabulary), int)
             words = pd.DataFrame({"word": [xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in vocabulary], "n": n})
             words["place"] = np.arange(len(words))
-            empty = dict.fromkeys(("doc_id", "held_out", "score", "bag"))
+            empty = dict.fromkeys(("doc_id", "held_out", "packed", "bag", "grams"))
             for at in range(0, len(words), 1 << 16):
                 yield words.iloc[at:at + (1 << 16)].assign(chunk=chunk, **empty)
-            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "score", "bag"]).astype({"doc_id": "Int64"}).assign(
-                chunk=chunk, word=None, n=None, place=None)
+            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "packed", "bag"]).astype({"doc_id": "Int64"}).assign(
+                chunk=chunk, word=None, n=None, place=None, grams=None)
+            counts.merge()
+            yield pd.DataFrame({"chunk": [chunk], "grams": [_pack_grams(counts)]}).assign(
+                **dict.fromkeys(("word", "n", "place", "doc_id", "held_out", "packed", "bag")))
 
         for batch in batches:
             for doc_id, text, out in batch.itertuples(index=False):
@@ -175,21 +239,26 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text.lower().split()] + [0], np.int64)
                 if not out:
                     learned.append(ids)
-                rows.append((doc_id, out, float(model.value.log_probabilities(grams(text)).sum()), _pack(ids)))
+                counts.add(text, not out)
+                rows.append((doc_id, out, zlib.compress(text, 1), _pack(ids)))
                 size += len(text)
                 if size >= CHUNK_BYTES:
                     yield from chunk_rows()
-                    chunk, vocabulary, learned, rows, size = chunk + 1, {END_WORD: 0}, [], [], 0
+                    chunk, vocabulary, learned, rows, size, counts = chunk + 1, {END_WORD: 0}, [], [], 0, GramCounts()
         if rows:
             yield from chunk_rows()
 
     chunks = materialise(docs.mapInPandas(
-        read, "chunk long, word long, n long, place int, doc_id long, held_out boolean, score double, bag binary"))
+        read, "chunk long, word long, n long, place int, doc_id long, held_out boolean, packed binary, bag binary, grams binary"))
+    found = chunks.where("grams IS NOT NULL").select("chunk", "grams").mapInPandas(_unpack_grams, "gram long, n long, chunk long")
+    values = gram_probabilities(materialise(found.groupBy("gram").agg(F.sum("n").alias("n"))), shared)
+    scored = (found.select("chunk", "gram").join(values, "gram").groupBy("chunk")
+              .cogroup(chunks.where("packed IS NOT NULL").select("chunk", "doc_id", "held_out", "packed", "bag").groupBy("chunk"))
+              .applyInPandas(_add_up, "chunk long, doc_id long, held_out boolean, bag binary, score double"))
     same = Window.partitionBy("word")
     words = chunks.where("word IS NOT NULL").select(
         "chunk", "place", "n", F.sum("n").over(same).alias("total"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
-    texts = chunks.where("word IS NULL").select("chunk", "doc_id", "held_out", "score", "bag")
-    weighed = materialise(words.groupBy("chunk").cogroup(texts.groupBy("chunk")).applyInPandas(
+    weighed = materialise(words.groupBy("chunk").cogroup(scored.groupBy("chunk")).applyInPandas(
         _weigh, "doc_id long, held_out boolean, score double, n_tokens long, n_known long, weight double, tokens long, kinds long"))
     tokens, kinds = weighed.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     return weighed.where("n_tokens IS NOT NULL").select(
