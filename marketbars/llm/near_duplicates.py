@@ -238,7 +238,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     ``group_id`` is the smallest ``doc_id`` of the group.  Case and the kind of
     white space don't count.  Texts of fewer than five words, empty and NULL ones
     are grouped only with those of the same words.  Rows without ``doc_id`` are
-    grouped by themselves.  ``is_first`` marks the rows that bear the group's id.
+    each alone, with a NULL ``group_id``.  ``is_first`` marks them and the rows that
+    bear the group's id.
     """
     sketched = materialise(docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
         _sketch, "doc_id long, content binary, bands array<long>"))
@@ -263,8 +264,9 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         roots = groups_of(links.union(found))
     grouped = (contents.join(roots, "id", "left")
                .select("content", F.coalesce("root", "id").alias("group_id")))
+    nameless = docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(True).alias("is_first"))
     return (sketched.select("doc_id", "content").join(grouped, "content")
-            .select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first")))
+            .select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first")).union(nameless))
 
 
 def keep_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
