@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import byte_model, decontamination, near_duplicates, personal_data, perspectives, pieces, quality_ranker, quality_rules, repeated_passages, sharding
+from marketbars.llm import (byte_model, decontamination, fingerprints, hard_negatives, near_duplicates, personal_data, perspectives,
+                            pieces, quality_ranker, quality_rules, repeated_passages, sharding, token_alignment)
 from marketbars.llm.text import read
 
 
@@ -79,3 +80,21 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier."""
     return repeated_passages.remove_repeats(read(spark, tables, "documents"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a part of the labels is moved on by one to have wrong ones."""
+    vectors = read(spark, tables, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.select("vec_id", moved.alias("label"), "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def fingerprint_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component it belongs to."""
+    return fingerprints.fingerprint_components(read(spark, tables, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model correspond in every document."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_alignment.align_documents(read(spark, tables, "documents"), byte_level, piece_model())
