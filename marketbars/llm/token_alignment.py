@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from marketbars.llm.pieces import SPACE, Pieces
 from marketbars.llm.text import stored
 
-CHUNK_CHARACTERS = 8 << 20
+CHUNK_CHARACTERS = 4 << 20
+WORDS_AT_ONCE = 1 << 14
 AFTER = (",", "|", ";", "\n")  # what follows a token: one of its own side, the other side, a group, a word
 WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -156,7 +157,10 @@ def _chunk(chunk: int, doc_ids: list, texts: list[np.ndarray], words: list[str],
     There is one for each text with the words it holds, one with the links of all
     words, as places among the chunk's pairs of ids, and one for each of these pairs.
     """
-    sizes, groups, of, a, b = align(words, sides)
+    parts = [align(words[at:at + WORDS_AT_ONCE], sides) for at in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+    sizes, groups, of, a, b = (list(x) for x in zip(*parts))
+    sizes, groups, a, b = np.concatenate(sizes), list(chain.from_iterable(groups)), np.concatenate(a), np.concatenate(b)
+    of = np.concatenate([own + k * WORDS_AT_ONCE for k, own in enumerate(of)])
     texts = [own if sizes[own, 0].all() else own[:0] for own in texts]
     rows = pd.DataFrame(np.array([sizes[own].sum(axis=0) for own in texts]), columns=SIZES)
     rows["groups_sha256"] = [hashlib.sha256(";".join([groups[w] for w in own.tolist()]).encode()).hexdigest() if len(own) else ""
