@@ -25,14 +25,15 @@ MEASURES = ["opening_price", "closing_price", "min_price", "max_price",
             "pct_change_closing_price", "traded_volume"]
 
 
-def _day_aggregates(staged: DataFrame) -> DataFrame:
+def day_measures(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (isin, date) with every measure but the change, and its first and last minute."""
     # HH:mm:ss as the integer HHmmss, NULL as -1: a fixed-width ordering key,
     # so min_by/max_by keep to hash aggregation and a NULL time opens the day.
     rank = F.coalesce(F.regexp_replace("time", ":", "").try_cast("int"), F.lit(-1))
     return (staged
-            .select("isin", "date", "time", "startprice", "tradedvolume",
+            .select(*by, "isin", "date", "time", "startprice", "tradedvolume",
                     rank.alias("_rank"))
-            .groupBy("isin", "date")
+            .groupBy(*by, "isin", "date")
             .agg(F.when(F.max(F.col("time").isNull().cast("int")) == 1, F.lit(None))
                   .otherwise(F.min("time")).cast("string").alias("first_time"),
                  F.max("time").alias("last_time"),
@@ -46,42 +47,48 @@ def _day_aggregates(staged: DataFrame) -> DataFrame:
 
 def daily_open_close(staged: DataFrame) -> DataFrame:
     """Opening and closing start price per (isin, date), with the first and last minute."""
-    return _day_aggregates(staged).select("isin", "date", "first_time", "last_time",
+    return day_measures(staged).select("isin", "date", "first_time", "last_time",
                                           "opening_price", "closing_price")
 
 
 def daily_range_volume(staged: DataFrame) -> DataFrame:
     """Least and greatest start price, total volume and bar count per (isin, date)."""
-    return _day_aggregates(staged).select("isin", "date", "min_price", "max_price",
+    return day_measures(staged).select("isin", "date", "min_price", "max_price",
                                           "traded_volume", "n_bars")
 
 
-def _previous_close() -> Column:
-    w = Window.partitionBy("isin").orderBy(F.col("date").asc_nulls_first())
+def _previous_close(by: tuple[str, ...] = ()) -> Column:
+    w = Window.partitionBy(*by, "isin").orderBy(F.col("date").asc_nulls_first())
     return F.lag("closing_price").over(w)
 
 
 def daily_change(staged: DataFrame) -> DataFrame:
     """Previous close and percent change per (isin, date), over all daily rows."""
-    return (_day_aggregates(staged)
+    return (day_measures(staged)
             .select("isin", "date", "closing_price")
             .withColumn("prev_closing_price", _previous_close())
             .withColumn("pct_change_closing_price",
                         pct_change("prev_closing_price", "closing_price")))
 
 
-def daily_summary(staged: DataFrame) -> DataFrame:
+def daily_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (isin, date): the eight summary columns.
 
     Groups with a NULL isin or date keep their row with all six measures
-    NULL, but their close still feeds the next row's change.
+    NULL, but their close still feeds the next row's change.  Columns ``by`` tell
+    several sets of bars apart, each summarised on its own.
     """
+    return summary_of_days(day_measures(staged, by), by)
+
+
+def summary_of_days(days: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The summary from the measures of all days of the securities in it."""
     blank = F.col("isin").isNull() | F.col("date").isNull()
-    daily = (_day_aggregates(staged)
-             .withColumn("prev_closing_price", _previous_close())
+    daily = (days
+             .withColumn("prev_closing_price", _previous_close(by))
              .withColumn("pct_change_closing_price",
                          pct_change("prev_closing_price", "closing_price")))
-    return daily.select("isin", "date",
+    return daily.select(*by, "isin", "date",
                         *[F.when(~blank, F.col(m)).alias(m) for m in MEASURES])
 
 

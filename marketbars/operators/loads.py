@@ -68,10 +68,15 @@ def loaded_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
             .select("path", "load_date", "modified_at"))
 
 
+def files_after_load(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """CSV objects written after their day was loaded."""
+    return (csv_files(listing).join(loaded_days(ledger), "load_date")
+            .where(F.col("modified_at") > F.col("loaded_at")))
+
+
 def late_files(listing: DataFrame, ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """CSV objects written after their day was loaded, with their line counts."""
-    late = (csv_files(listing).join(loaded_days(ledger), "load_date")
-            .where(F.col("modified_at") > F.col("loaded_at")))
+    late = files_after_load(listing, ledger)
     per_file = lines.groupBy(F.col("source_file").alias("path")).agg(
         F.count(F.lit(1)).alias("n_rows"))
     return (late.join(per_file, "path", "left")

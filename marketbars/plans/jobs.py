@@ -17,10 +17,10 @@ from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from marketbars.functions.parsing import folder_day
-from marketbars.operators import bars, daily, staging
+from marketbars.operators import bars, changes, daily, staging
 from marketbars.operators.loads import calendar_days, request_month_check
 from marketbars.plans import merges
 from marketbars.sources.drop import Drop
@@ -47,6 +47,19 @@ BACKFILL_SCHEMA = StructType([
 ])
 
 
+QUEUE_SCHEMA = StructType([
+    StructField("request_file", StringType()),
+    StructField("position", IntegerType()),
+    StructField("status", StringType()),
+    StructField("n_loaded", LongType()),
+    StructField("n_rows", LongType()),
+])
+
+
+class SummaryMismatch(RuntimeError):
+    """A merged summary differs from a full rebuild."""
+
+
 class InvalidRequest(ValueError):
     """A backfill request holds a month entry that is not YYYY-MM."""
 
@@ -73,6 +86,16 @@ def refresh_models(wh: Warehouse) -> bool:
     return True
 
 
+def audit_summary(wh: Warehouse, standing: DataFrame) -> DataFrame:
+    """Per month, how ``standing`` differs from a summary rebuilt from the raw table.
+
+    Nothing is written.  There are no rows if the rebuilt staged bars fail their test.
+    """
+    staged = staging.stage_bars(wh.raw()).checkpoint()
+    found = changes.compare_by_month(standing, daily.daily_summary(staged))
+    return found if staging.check_not_null(staged) else found.limit(0)
+
+
 def append_day(wh: Warehouse, lines: DataFrame) -> int:
     """Appends a day's parsed, keyed lines to raw and its rejects to the rejects table."""
     seen = Observation("day_lines")
@@ -107,7 +130,8 @@ class LoadContext:
 
 def load_day(wh: Warehouse, drop: Drop, day,
              after_append: Optional[Callable[[object], None]] = None,
-             context: Optional[LoadContext] = None, incremental: bool = False) -> DayLoad:
+             context: Optional[LoadContext] = None, incremental: bool = False,
+             check_merge: bool = False) -> DayLoad:
     """Load one folder day unless the ledger holds it, refresh, then record it.
 
     The ledger row is written last and only after a passing refresh; a crash
@@ -118,7 +142,9 @@ def load_day(wh: Warehouse, drop: Drop, day,
     With ``incremental`` the refresh merges the day into the staged table and
     the summary (rewriting only touched months) whenever ``context`` knows the
     models are current; otherwise, and always for the first refresh of a run,
-    it rebuilds them in full.  Both give the same tables.
+    it rebuilds them in full.  Both give the same tables.  ``check_merge`` compares a
+    merged summary with a full rebuild, at its cost, and raises ``SummaryMismatch``
+    before the day is recorded if they differ.
     """
     if context is None:
         context = LoadContext.of(wh, drop, [day])
@@ -135,6 +161,10 @@ def load_day(wh: Warehouse, drop: Drop, day,
     if merge:
         new = wh.raw().where(F.col("load_date") == F.lit(str(day)).cast("date"))
         _, _, ok = merges.upsert_day(wh, new)
+        if ok and check_merge:
+            wrong = audit_summary(wh, wh.summary()).where("n_missing + n_extra + n_different > 0").orderBy("month").collect()
+            if wrong:
+                raise SummaryMismatch(f"months that differ from a full rebuild: {[str(r.month) for r in wrong]}")
     else:
         ok = refresh_models(wh)
     context.models_current = ok
@@ -181,6 +211,27 @@ def backfill(wh: Warehouse, drop: Drop, days: list,
     return out
 
 
+def run_queue(wh: Warehouse, drop: Drop, requests: DataFrame) -> list:
+    """Works through ``requests`` (request_file, submitted_at, load_date) in the order they were made.
+
+    They share one warehouse.  A request that is refused for an entry or fails a check
+    does not stop the others.  Returns, for each, its name, place, status (``invalid``,
+    ``check_failed`` or ``done``), loaded days and appended rows.
+    """
+    order = requests.select("request_file").orderBy(F.col("submitted_at").asc_nulls_last(), "request_file")
+    out = []
+    for place, (name,) in enumerate(order.collect(), 1):  # one row per request
+        try:
+            days = backfill(wh, drop, request_days(requests, name))
+        except InvalidRequest:
+            out.append((name, place, "invalid", 0, 0))
+            continue
+        statuses = [status for _, _, status, _, _ in days]
+        out.append((name, place, CHECK_FAILED if CHECK_FAILED in statuses else "done", statuses.count(LOADED),
+                    sum(n_rows for *_, n_rows in days)))
+    return out
+
+
 def folder_days(drop: Drop) -> list:
     """Folder days that hold at least one CSV object, in date order."""
     days = (drop.csv_files().select(folder_day("path").alias("d"))
@@ -189,13 +240,11 @@ def folder_days(drop: Drop) -> list:
 
 
 def replay(wh: Warehouse, drop: Drop) -> list:
-    """Load every folder day in date order, one day at a time, up to the first
-    one whose staging check fails."""
+    """Load every folder day in date order, one day at a time.
+
+    A failed check does not end the replay: the day's rows stay in raw, and a later day
+    passes once its lines have displaced every staged row without ISIN.
+    """
     days = folder_days(drop)
     context = LoadContext.of(wh, drop, days)
-    out = []
-    for day in days:
-        out.append(load_day(wh, drop, day, context=context))
-        if out[-1].status == CHECK_FAILED:
-            break
-    return out
+    return [load_day(wh, drop, day, context=context) for day in days]

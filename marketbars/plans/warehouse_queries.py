@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import bars, staging
 from marketbars.operators.loads import loaded_files
-from marketbars.plans import jobs, merges
+from marketbars.operators.changes import changes_by_date, volume_by_date
+from marketbars.operators.daily import daily_summary
+from marketbars.plans import corrections, jobs, merges
 from marketbars.schema import RAW_COLUMNS, SUMMARY_COLUMNS
 from marketbars.plans.sql_parts import LOADED_KEYED_CTE, STAGED_BODY, summary_ctes
 from marketbars.session import scratch_dir
@@ -128,13 +130,16 @@ def load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame
                                  jobs.DAY_STATUS_SCHEMA)
 
 
-def incremental_load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    """Load one day by merging it into standing models; the whole summary after the run."""
+def incremental_load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, check_merge: bool = False) -> DataFrame:
+    """Load one day by merging it into standing models; the whole summary after the run.
+
+    ``check_merge`` compares the merged summary with a full rebuild.
+    """
     drop = drop_of(MarketTables(spark, tables_dir))
     wh = seeded_warehouse(spark, tables_dir, "incremental-load")
     context = jobs.LoadContext.of(wh, drop, [_day(day)])
     context.models_current = jobs.refresh_models(wh)
-    jobs.load_day(wh, drop, _day(day), context=context, incremental=True)
+    jobs.load_day(wh, drop, _day(day), context=context, incremental=True, check_merge=check_merge)
     return wh.summary()
 
 
@@ -284,6 +289,90 @@ def upsert_summary_after_load(spark: SparkSession, tables_dir: str,
     """Merge a day into the month-partitioned summary; the rows it inserts or updates."""
     tables = MarketTables(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir, "upsert-summary", with_ledger=False)
+    current = jobs.refresh_models(wh)
+    _, changes, _ = merges.upsert_day(wh, _new_day_rows(tables, day), current)
+    return changes.select(*SUMMARY_COLUMNS, "month", "action")
+
+
+# Two summaries, and every (isin, date) whose row differs between them.
+_CHANGED = """,
+old_summary AS (SELECT * FROM summary_o WHERE NOT EXISTS (SELECT 1 FROM staged_o WHERE isin IS NULL)),
+new_summary AS (SELECT * FROM summary_n WHERE NOT EXISTS (SELECT 1 FROM staged_n WHERE isin IS NULL)),
+changed AS (
+  SELECT CASE WHEN n.had THEN n.isin ELSE o.isin END AS isin, CASE WHEN n.had THEN n.date ELSE o.date END AS date,
+         n.opening_price, n.closing_price, n.min_price, n.max_price, n.pct_change_closing_price, n.traded_volume,
+         CASE WHEN o.had IS NULL THEN 'insert' WHEN n.had IS NULL THEN 'delete' ELSE 'update' END AS action
+  FROM (SELECT *, true AS had FROM old_summary) o
+  FULL JOIN (SELECT *, true AS had FROM new_summary) n
+    ON coalesce(o.isin, '?') = coalesce(n.isin, '?') AND coalesce(o.date, DATE '1000-01-01') = coalesce(n.date, DATE '1000-01-01')
+  WHERE (o.had, o.opening_price, o.closing_price, o.min_price, o.max_price, o.pct_change_closing_price, o.traded_volume)
+        IS DISTINCT FROM
+        (n.had, n.opening_price, n.closing_price, n.min_price, n.max_price, n.pct_change_closing_price, n.traded_volume)
+)"""
+
+CATCH_UP_LATE_FILES_SQL = "WITH" + LOADED_KEYED_CTE + """,
+merged AS (
+  SELECT * FROM raw UNION ALL
+  SELECT k.* FROM keyed k WHERE k.source_file IN (
+    SELECT f.path FROM csv_files f JOIN loaded l USING (load_date) WHERE f.modified_at > l.loaded_at)
+),""" + summary_ctes("raw", "o") + "," + summary_ctes("merged", "n") + _CHANGED + """
+SELECT c.date, count(*) AS n_changed,
+       (SELECT sum(traded_volume) FROM old_summary o WHERE o.date IS NOT DISTINCT FROM c.date)::BIGINT AS volume_before,
+       (SELECT sum(traded_volume) FROM new_summary n WHERE n.date IS NOT DISTINCT FROM c.date)::BIGINT AS volume_after
+FROM changed c WHERE NOT EXISTS (SELECT 1 FROM staged_n WHERE isin IS NULL) GROUP BY c.date"""
+
+
+def catch_up_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the files that came after their day was loaded; per date, how the summary changes."""
+    wh = seeded_warehouse(spark, tables_dir, "late-files")
     jobs.refresh_models(wh)
-    _, changes, _ = merges.upsert_day(wh, _new_day_rows(tables, day))
+    before = volume_by_date(wh.summary()).checkpoint()
+    changes = corrections.load_late_files(wh, drop_of(MarketTables(spark, tables_dir)))
+    if changes is None:
+        return spark.createDataFrame([], "date date, n_changed long, volume_before long, volume_after long")
+    return changes_by_date(changes, before, volume_by_date(wh.summary()))
+
+
+DEFAULT_WITHDRAWN_DAY = "2022-03-18"
+
+WITHDRAW_LOAD_DAY_SQL = "WITH" + LOADED_KEYED_CTE + f""",
+rest AS (SELECT * FROM raw WHERE load_date <> DATE '{DEFAULT_WITHDRAWN_DAY}'),""" + summary_ctes("raw", "o") + "," + summary_ctes(
+    "rest", "n") + _CHANGED + f"""
+SELECT isin, date, opening_price, closing_price, min_price, max_price, pct_change_closing_price, traded_volume,
+       date_trunc('month', date)::DATE AS month, action
+FROM changed WHERE NOT EXISTS (SELECT 1 FROM staged_n WHERE isin IS NULL)
+               AND EXISTS (SELECT 1 FROM load_ledger WHERE load_date = DATE '{DEFAULT_WITHDRAWN_DAY}')"""
+
+
+def withdraw_load_day(spark: SparkSession, tables_dir: str, day=DEFAULT_WITHDRAWN_DAY) -> DataFrame:
+    """Take a wrongly loaded day back out; every summary row that this changes."""
+    wh = seeded_warehouse(spark, tables_dir, "withdraw")
+    jobs.refresh_models(wh)
+    changes = corrections.withdraw_day(wh, _day(day))
+    if changes is None:
+        changes = wh.summary().limit(0).withColumn("action", F.lit(None).cast("string"))
     return changes.select(*SUMMARY_COLUMNS, "month", "action")
+
+
+AUDIT_SUMMARY_SQL = "WITH" + LOADED_KEYED_CTE + """,
+punctual AS (SELECT * FROM raw WHERE date = load_date),""" + summary_ctes("punctual", "o") + "," + summary_ctes("raw", "n") + """,
+pairs AS (
+  SELECT date_trunc('month', coalesce(o.date, n.date))::DATE AS month, o.had AS standing, n.had AS rebuilt,
+         (o.opening_price, o.closing_price, o.min_price, o.max_price, o.pct_change_closing_price, o.traded_volume)
+         IS DISTINCT FROM
+         (n.opening_price, n.closing_price, n.min_price, n.max_price, n.pct_change_closing_price, n.traded_volume) AS differs
+  FROM (SELECT *, true AS had FROM summary_o) o
+  FULL JOIN (SELECT *, true AS had FROM summary_n) n
+    ON coalesce(o.isin, '?') = coalesce(n.isin, '?') AND coalesce(o.date, DATE '1000-01-01') = coalesce(n.date, DATE '1000-01-01')
+  WHERE NOT EXISTS (SELECT 1 FROM staged_n WHERE isin IS NULL)
+)
+SELECT month, count(standing) AS n_standing, count(rebuilt) AS n_rebuilt, count(*) FILTER (standing IS NULL) AS n_missing,
+       count(*) FILTER (rebuilt IS NULL) AS n_extra, count(*) FILTER (standing AND rebuilt AND differs) AS n_different
+FROM pairs GROUP BY month"""
+
+
+def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a summary that missed every late correction differs from a full rebuild, month by month."""
+    wh = seeded_warehouse(spark, tables_dir, "audit", with_ledger=False)
+    punctual = wh.raw().where(F.col("date") == F.col("load_date"))
+    return jobs.audit_summary(wh, daily_summary(staging.stage_bars(punctual)))

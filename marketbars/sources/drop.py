@@ -65,7 +65,7 @@ class Drop:
 class LandedDrop(Drop):
     """Lines already landed as a table; ``source_file`` names each line's object.
 
-    Day filters are prefix filters that reach the table scan.
+    The range of the days asked for is a filter that reaches the table scan.
     """
 
     def __init__(self, lines: DataFrame, listing: DataFrame):
@@ -80,10 +80,10 @@ class LandedDrop(Drop):
         lines = self._lines.where(is_csv_path("source_file"))
         if days is not None:
             prefixes = day_prefixes(days)
-            cond = F.lit(False)
-            for p in prefixes:
-                cond = cond | F.col("source_file").startswith(p)
-            lines = lines.where(cond)
+            folder = F.substring_index("source_file", "/", 1)
+            lines = lines.where(F.concat(folder, F.lit("/")).isin(prefixes))
+            if prefixes:
+                lines = lines.where(F.col("source_file").between(min(prefixes), max(prefixes) + "\U0010ffff"))
         return lines
 
 

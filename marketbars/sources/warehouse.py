@@ -6,7 +6,9 @@
 * ``staged`` - one row per record key, partitioned by ``month`` of ``date``
   so a merge rewrites only the months it touches.
 * ``summary`` - the daily summary, partitioned by ``month``.
-* ``ledger`` - one row per loaded day and load, appended last.
+* ``ledger`` - one row per loaded day and load, appended last.  With ``ledger_file`` it
+  is that CSV file instead.
+* ``file_ledger`` - one row per file that was loaded after the rest of its day.
 
 One writer at a time is assumed; the ledger is written after everything else,
 so a crashed load is simply repeated and staging hides the repeated rows.
@@ -18,14 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
-from marketbars.functions.parsing import load_stamp
+from marketbars.functions.parsing import folder_day, load_stamp
 from marketbars.operators.bars import REJECT_OUTPUT
 from marketbars.operators.daily import with_month
 from marketbars.schema import (LEDGER_SCHEMA, RAW_COLUMNS, RAW_LINE_SCHEMA, STAGED_COLUMNS,
                                SUMMARY_COLUMNS)
+from marketbars.sources.control_files import append_ledger_csv, read_ledger_csv
 from marketbars.sources.partitions import rebalanced, replace_partitions
 
 
@@ -43,6 +46,9 @@ def _summary_schema() -> StructType:
 
 
 RAW_SCHEMA = _raw_schema()
+REJECTS_SCHEMA = StructType([*RAW_LINE_SCHEMA.fields, StructField("source_file", StringType()), StructField("reason", StringType()),
+                             StructField("line", StringType()), StructField("load_date", DateType())])
+FILE_LEDGER_SCHEMA = StructType([StructField("path", StringType()), StructField("loaded_at", TimestampType())])
 STAGED_SCHEMA = StructType([f for f in RAW_SCHEMA.fields if f.name in STAGED_COLUMNS])
 SUMMARY_SCHEMA = _summary_schema()
 
@@ -51,6 +57,7 @@ SUMMARY_SCHEMA = _summary_schema()
 class Warehouse:
     spark: SparkSession
     root: str
+    ledger_file: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -72,16 +79,23 @@ class Warehouse:
         """Appends keyed rows (no duplicate check); returns the rows written,
         counted while writing."""
         seen = Observation("raw_append")
-        (keyed.select(*RAW_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n"))
+        # Observed last: where Spark finds an exchange empty, it drops what came before.
+        (rebalanced(keyed.select(*RAW_COLUMNS), "load_date").observe(seen, F.count(F.lit(1)).alias("n"))
          .write.mode("append").partitionBy("load_date").parquet(self.path("raw")))
         return int(seen.get["n"])
 
     def append_rejects(self, rejects: DataFrame) -> None:
         """Appends rejected lines, with their original text where it is known."""
         line = F.col("line") if "line" in rejects.columns else F.lit(None).cast("string").alias("line")
-        (rejects.select(*REJECT_OUTPUT, line, F.col("load_date"))
+        (rebalanced(rejects.select(*REJECT_OUTPUT, line, F.col("load_date")), "load_date")
          .write.mode("append").partitionBy("load_date").parquet(self.path("rejects")))
 
+    def delete_day(self, day) -> None:
+        """Deletes the raw rows and rejects loaded from one day's folder."""
+        replace_partitions(self.raw().limit(0), self.path("raw"), "load_date", [day])
+        rejects = self._read("rejects", REJECTS_SCHEMA)
+        replace_partitions(rejects.limit(0), self.path("rejects"), "load_date", [day])
+
     def raw_rows_by_day(self) -> DataFrame:
         return self.raw().groupBy("load_date").agg(F.count(F.lit(1)).alias("raw_rows"))
 
@@ -127,9 +141,14 @@ class Warehouse:
     # ledger -------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
+        if self.ledger_file is not None:
+            return read_ledger_csv(self.spark, self.ledger_file)
         return self._read("ledger", LEDGER_SCHEMA)
 
     def append_ledger(self, rows: DataFrame) -> None:
+        if self.ledger_file is not None:
+            append_ledger_csv(rows, self.ledger_file)
+            return
         (rows.select(F.col("load_date").cast("date"),
                      F.col("last_modified_date").cast("timestamp"))
          .write.mode("append").parquet(self.path("ledger")))
@@ -143,3 +162,20 @@ class Warehouse:
     def loaded_days(self) -> set:
         """Every day the ledger holds (a short list: one entry per calendar day)."""
         return {r.load_date for r in self.ledger().select("load_date").distinct().collect()}
+
+    def file_ledger(self) -> DataFrame:
+        return self._read("file_ledger", FILE_LEDGER_SCHEMA)
+
+    def mark_files_loaded(self, files: DataFrame) -> None:
+        """Records files (``path``) that were loaded after the rest of their day."""
+        files.select("path", load_stamp().alias("loaded_at")).write.mode("append").parquet(self.path("file_ledger"))
+
+    def forget_day(self, day) -> None:
+        """Deletes a day from both ledgers, as if it had never been loaded."""
+        if self.ledger_file is not None:
+            raise ValueError("a ledger kept in a CSV file is only ever appended to")
+        gone = F.lit(str(day)).cast("date")
+        files = self.file_ledger().where(~folder_day("path").eqNullSafe(gone)).checkpoint()
+        files.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path("file_ledger"))
+        days = self.ledger().where(F.col("load_date") != gone).checkpoint()
+        days.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path("ledger"))

@@ -180,7 +180,12 @@ def test_merge_deletes_groups_that_lost_their_last_bar(spark):
     assert summary_rows(merged.summary()) == summary_rows(full.summary())
 
 
-def test_replay_stops_at_the_first_failed_check(spark):
-    rows = rows_for_days() + [line(None, "2022-03-02", "08:00", 1.0, file="2022-03-02/n.csv")]
-    out = jobs.replay(warehouse(spark, "t-replay"), make_drop(spark, rows))
-    assert [(r.load_date, r.status) for r in out] == [(D1, "loaded"), (D2, "check_failed")]
+def test_replay_goes_on_after_a_failed_check(spark):
+    # Made up: the bar without ISIN loses its key to a later one that has an empty text.
+    rows = rows_for_days() + [line(None, "2022-03-02", "08:00", 1.0, 1, file="2022-03-02/n.csv"),
+                              line("", "2022-03-02", "08:00", 1.0, 9, file="2022-03-04/fix.csv")]
+    wh, full = warehouse(spark, "t-replay"), warehouse(spark, "t-replay-full")
+    out = jobs.replay(wh, make_drop(spark, rows))
+    assert [(r.load_date, r.status) for r in out] == [(D1, "loaded"), (D2, "check_failed"), (D3, "loaded")]
+    jobs.append_day(full, make_drop(spark, rows).lines())
+    assert jobs.refresh_models(full) and summary_rows(wh.summary()) == summary_rows(full.summary())

@@ -14,6 +14,9 @@ SQL_CASES = [
     (wq.backfill_months, wq.BACKFILL_MONTHS_SQL),
     (wq.upsert_staged_after_load, wq.UPSERT_STAGED_AFTER_LOAD_SQL),
     (wq.upsert_summary_after_load, wq.UPSERT_SUMMARY_AFTER_LOAD_SQL),
+    (wq.catch_up_late_files, wq.CATCH_UP_LATE_FILES_SQL),
+    (wq.withdraw_load_day, wq.WITHDRAW_LOAD_DAY_SQL),
+    (wq.audit_summary, wq.AUDIT_SUMMARY_SQL),
 ]
 
 
