@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.text import materialise, stored
@@ -114,6 +115,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = [(text or "").lower().split() for text in some["text"]]
             yield pd.DataFrame({
                 "doc_id": some["doc_id"].array,
+                # The same hash of the text as it is that Spark's xxhash64 gives.
+                "text_hash": np.array([42 if t is None else xxhash.xxh64_intdigest(t.encode(), 42) for t in some["text"]], np.uint64).view(np.int64),
                 "content": [hashlib.md5(" ".join(w).encode()).digest() for w in words],
                 "bands": band_keys([shingle_counts(w) for w in words])})
 
@@ -241,8 +244,13 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     each alone, with a NULL ``group_id``.  ``is_first`` marks them and the rows that
     bear the group's id.
     """
+    return _grouped(docs, least).select("doc_id", "group_id", "is_first")
+
+
+def _grouped(docs: DataFrame, least: float) -> DataFrame:
+    """The groups, with the ``text_hash`` of each row."""
     sketched = materialise(docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        _sketch, "doc_id long, content binary, bands array<long>"))
+        _sketch, "doc_id long, text_hash long, content binary, bands array<long>"))
     contents = sketched.groupBy("content").agg(F.min("doc_id").alias("id"))
     leads = sketched.join(contents, (sketched.content == contents.content) & (F.col("id") == F.col("doc_id")), "left_semi")
     entries = leads.dropDuplicates(["content"]).select(
@@ -264,21 +272,21 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         roots = groups_of(links.union(found))
     grouped = (contents.join(roots, "id", "left")
                .select("content", F.coalesce("root", "id").alias("group_id")))
-    nameless = docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(True).alias("is_first"))
-    return (sketched.select("doc_id", "content").join(grouped, "content")
-            .select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first")).union(nameless))
+    nameless = docs.where("doc_id IS NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("doc_id").alias("group_id"), F.lit(True).alias("is_first"))
+    return (sketched.select("doc_id", "text_hash", "content").join(grouped, "content")
+            .select("doc_id", "text_hash", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first")).union(nameless))
 
 
 def keep_first(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents without those that repeat an earlier one, with all their columns.
 
-    Rows without ``doc_id`` stay; of rows that repeat the id of a group's first
-    document, one stays.
+    Rows without ``doc_id`` stay; of rows that repeat an id with the same text, one stays.
+    The documents themselves are joined once.
     """
-    groups = near_duplicate_groups(docs, least)
-    later = groups.where("NOT is_first").select(F.col("doc_id").alias("later_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id")
-    kept = rows.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
-    twice = groups.where("is_first").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(twice, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("document").alias("document"))
-    return kept.join(twice, "doc_id", "left_anti").select("document.*").union(once.select("document.*"))
+    row = ["doc_id", "text_hash"]
+    marks = (_grouped(docs, least).groupBy(*row).agg(F.bool_or("is_first").alias("is_first"), F.count("*").alias("n"))
+             .where("NOT is_first OR n > 1"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    nth = F.row_number().over(Window.partitionBy(*row).orderBy(*row))
+    kept = rows.join(marks, row, "left").withColumn("nth", nth).where("is_first IS NULL OR is_first AND nth = 1")
+    return kept.select("document.*")

@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import SparkFiles
@@ -51,6 +52,10 @@ class Pieces:
     def encode(self, text: str) -> list[int]:
         return self.processor.encode(text, num_threads=1) if text else []
 
+    def ids(self, text: str) -> np.ndarray:
+        """Like ``encode``, in a form that takes a tenth of the memory."""
+        return np.array(self.encode(text), np.int32)
+
     def _unmerged(self, left: str, right: str) -> bool:
         """Whether the model keeps the border between two neighbouring pieces."""
         if left[-1] != SPACE and right[0] == SPACE:
@@ -168,7 +173,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = 16_384) -> DataFr
     giant = F.char_length("text") >= chunk
 
     def whole(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _load(name).encode(_marked(text)))
+        return texts.map(lambda text: _load(name).ids(_marked(text)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _load(name)
@@ -190,7 +195,7 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = 16_384) -> DataFr
             [{((a, b), (c, d)): 0.0 for a, b, c, d in m} for m in own])])
 
     def between(parts: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_load(name).encode(part[a:b]) for part, a, b in zip(parts, left, right)], dtype=object)
+        return pd.Series([_load(name).ids(part[a:b]) for part, a, b in zip(parts, left, right)], dtype=object)
 
     small = docs.where(~giant).select(
         "doc_id", F.lit(0).alias("chunk"), F.lit(1).alias("n_chunks"), F.pandas_udf(whole, "array<int>")("text").alias("ids"))
@@ -214,7 +219,7 @@ def decode_chunks(encoded: DataFrame, model: str) -> DataFrame:
     name = model.rpartition("/")[2]
 
     def decode(ids: pd.Series, chunks: pd.Series) -> pd.Series:
-        texts = [_load(name).processor.decode([int(x) for x in own]) for own in ids]
+        texts = [_load(name).processor.decode(own.tolist()) for own in ids]
         return pd.Series([t[1:] if k == 0 else t for t, k in zip(texts, chunks)], dtype=object)
 
     return encoded.withColumn("text", F.pandas_udf(decode, "string")("ids", "chunk"))
