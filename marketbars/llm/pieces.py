@@ -21,10 +21,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from marketbars.llm.text import materialise
@@ -154,6 +156,13 @@ def _load(file_name: str) -> Pieces:
     return Pieces(SparkFiles.get(file_name))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small parts of the batches, so that results leave a task as they come."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            yield batch.slice(at, 200)
+
+
 def _marked(text: str) -> str:
     """The text as the model sees it: a space before the first word, and spaces made visible."""
     return _escape(" " + text) if text else ""
@@ -172,8 +181,10 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = 16_384) -> DataFr
     docs = docs.select("doc_id", text.alias("text"))
     giant = F.char_length("text") >= chunk
 
-    def whole(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _load(name).ids(_marked(text)))
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            ids = [_load(name).ids(_marked(text)) for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _load(name)
@@ -197,8 +208,9 @@ def encode_documents(docs: DataFrame, model: str, chunk: int = 16_384) -> DataFr
     def between(parts: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_load(name).ids(part[a:b]) for part, a, b in zip(parts, left, right)], dtype=object)
 
-    small = docs.where(~giant).select(
-        "doc_id", F.lit(0).alias("chunk"), F.lit(1).alias("n_chunks"), F.pandas_udf(whole, "array<int>")("text").alias("ids"))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    small = docs.where(~giant).mapInArrow(whole, f"doc_id {doc_id}, ids array<int>").select(
+        "doc_id", F.lit(0).alias("chunk"), F.lit(1).alias("n_chunks"), "ids")
     parts = materialise(docs.where(giant).select("doc_id", "text", F.sha2(F.concat_ws(":", "doc_id", "text"), 256).alias("row_hash"))
                         .mapInPandas(cut, "doc_id long, row_hash string, chunk int, n_chunks int, part string,"
                                           "left int, right int, matrix array<array<int>>"))
@@ -218,8 +230,10 @@ def decode_chunks(encoded: DataFrame, model: str) -> DataFrame:
     encoded.sparkSession.sparkContext.addFile(model)
     name = model.rpartition("/")[2]
 
-    def decode(ids: pd.Series, chunks: pd.Series) -> pd.Series:
-        texts = [_load(name).processor.decode(own.tolist()) for own in ids]
-        return pd.Series([t[1:] if k == 0 else t for t, k in zip(texts, chunks)], dtype=object)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            texts = [_load(name).processor.decode(own) for own in part.column("ids").to_pylist()]
+            texts = [t[1:] if k == 0 else t for t, k in zip(texts, part.column("chunk").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
-    return encoded.withColumn("text", F.pandas_udf(decode, "string")("ids", "chunk"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))
