@@ -24,21 +24,18 @@ def stage_bars(keyed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
     Rows sharing a key differ at most in ISIN letter case, prices, volume and
     descriptive texts; the survivor order makes the pick deterministic, and
-    rows still tied are equal in every output column.
-
-    The rows are shuffled by security and day, which their key fixes as well.  So
-    whatever summarises a security's day next finds its bars together and
-    has one row left to shuffle.  Bars without ISIN are spread out by their key.
+    rows still tied are equal in every output column.  ``row_number() = 1``
+    plans as a window group limit on both sides of the one shuffle by key, so
+    repeated copies of a key (resent files, exact repeats) collapse before
+    they are shuffled.
 
     Columns ``by`` tell several sets of bars apart, each staged on its own.
     """
-    together = F.coalesce(F.nullif(F.lower("isin"), F.lit("")), F.col("key"))
-    w = Window.partitionBy("key", *by, "_security", "date").orderBy(*survivor_order())
-    return (keyed.select(*by, *STAGED_COLUMNS, together.alias("_security"))
-            .repartition(*by, "_security", "date")
+    w = Window.partitionBy(*by, "key").orderBy(*survivor_order())
+    return (keyed.select(*by, *STAGED_COLUMNS)
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
-            .drop("_rank", "_security"))
+            .drop("_rank"))
 
 
 def null_isin_rows(staged: DataFrame) -> DataFrame:
