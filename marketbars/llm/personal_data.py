@@ -2,11 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Texts often repeat such data in another notation: a phone number without its
-country code, a card number with a typing error in its separators, the name
-part of an address.  Each mention is a node of a random field over the labels
-below.  Neighbouring mentions share weak potentials, and mentions with the same
-key, however far apart, share strong ones.  Loopy belief propagation makes the
-labels of a document agree; mentions that it labels are added to the spans.
+country code, a card number with other separators, the name part of an address.
+Each mention is a node of a random field over the labels below.  What the
+patterns found is observed.  Neighbouring mentions share weak potentials, and
+every mention shares a strong one with the observed mention of the same thing,
+however far apart and however often repeated.  Loopy belief propagation makes
+the labels of a document agree; mentions that it labels are added to the spans.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Potentials, as log weights: of a pattern's own label, of no label for any
-# other mention, and for equal labels of neighbours and of mentions with one key.
-PATTERN, NONE, NEIGHBOUR, SAME_KEY = 8.0, 1.5, 0.1, 4.0
+# Potentials, as log weights: of a pattern's own label, which nothing outweighs, of no label for any
+# other mention, and for equal labels of neighbours and of mentions of the same thing.
+PATTERN, NONE, NEIGHBOUR, SAME_THING = 1e9, 1.5, 0.1, 4.0
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 DOMAIN = r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -72,21 +73,25 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _key(kind: str, mention: str) -> str:
-    """Equal for notations of the same thing."""
+def _notations(kind: str, mention: str) -> list[str]:
+    """What other mentions of the same thing may read, without separators and leading zeros."""
     if kind == "email":
-        return mention.partition("@")[0].lower()
-    return mention if kind == "ip" else _digits(mention)[-KEY_DIGITS:]
+        name = mention.partition("@")[0].lower()
+        return [name] if len(name) >= 5 and re.search("[0-9._-]", name) else []
+    digits = _digits(mention) if kind in ("card", "phone") else ""
+    return [digits[k:] for k in range(len(digits) - KEY_DIGITS + 1)]
 
 
-def _other_mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
-    """Places outside ``spans`` that look like one of them: long numbers and name parts of addresses."""
+def _other_mentions(text: str, spans: list[tuple[str, int, int]], known: dict[str, int]) -> list[tuple[int, int, str]]:
+    """Places outside ``spans`` that look like one of them: long numbers, and name parts of ``known`` addresses."""
     found = []
-    if any(kind in ("card", "phone") for kind, _, _ in spans):
-        found += [(*m.span(), _key("phone", m[0])) for m in NUMBER.finditer(text) if len(_digits(m[0])) >= KEY_DIGITS]
-    names = {_key("email", text[a:b]) for kind, a, b in spans if kind == "email"}
-    if names := {x for x in names if len(x) >= 5 and re.search("[0-9._-]", x)}:
-        found += [(*m.span(), m[0].lower()) for m in re.finditer(rf"{LOCAL}+", text) if m[0].lower() in names]
+    kinds = {kind for kind, _, _ in spans}
+    if kinds & {"card", "phone"}:
+        numbers = ((m.span(), _digits(m[0]).lstrip("0")) for m in NUMBER.finditer(text))
+        found += [(*span, digits) for span, digits in numbers if len(digits) >= KEY_DIGITS]
+    if "email" in kinds:
+        names = ((m.start(), m[0].lower().rstrip(".")) for m in re.finditer(rf"{LOCAL}+", text))
+        found += [(a, a + len(name), name) for a, name in names if name in known and not name.isdecimal()]
     taken = sorted((a, b) for _, a, b in spans)
     starts, ends = [a for a, _ in taken], np.maximum.accumulate([b for _, b in taken])
     free = lambda a, b: (k := np.searchsorted(starts, b)) == 0 or ends[k - 1] <= a
@@ -122,22 +127,21 @@ def agree(own: np.ndarray, edges: np.ndarray, weights: np.ndarray, rounds: int =
 
 def added_spans(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Mentions that the random field labels beyond the patterns' ``spans``."""
-    others = _other_mentions(text, spans) if spans else []
+    known = {}
+    for i, (kind, a, b) in enumerate(spans):
+        for notation in _notations(kind, text[a:b]):
+            known.setdefault(notation, i)
+    others = _other_mentions(text, spans, known) if known else []
     if not others:
         return []
-    nodes = [(a, b, _key(kind, text[a:b]), KINDS.index(kind)) for kind, a, b in spans]
-    nodes = sorted(nodes + [(*x, None) for x in others], key=lambda n: n[:2])
-    own = np.zeros((len(nodes), len(KINDS) + 1))
-    last, edges, weights = {}, [], []
-    for i, (_, _, key, label) in enumerate(nodes):
-        own[i, -1 if label is None else label] = NONE if label is None else PATTERN
-        if key in last:
-            edges.append((last[key], i))
-            weights.append(SAME_KEY)
-        last[key] = i
-    chain = list(pairwise(range(len(nodes))))
-    labels = agree(own, np.array(edges + chain), np.array(weights + [NEIGHBOUR] * len(chain)))
-    return [(KINDS[k], a, b) for (a, b, _, label), k in zip(nodes, labels) if label is None and k < len(KINDS)]
+    places = [(a, b) for _, a, b in spans] + [(a, b) for a, b, _ in others]
+    own = np.zeros((len(places), len(KINDS) + 1))
+    own[range(len(spans)), [KINDS.index(kind) for kind, _, _ in spans]] = PATTERN
+    own[len(spans):, -1] = NONE
+    same = [(known[what], i) for i, (_, _, what) in enumerate(others, len(spans)) if what in known]
+    chain = list(pairwise(sorted(range(len(places)), key=places.__getitem__)))
+    labels = agree(own, np.array(same + chain), np.array([SAME_THING] * len(same) + [NEIGHBOUR] * len(chain)))
+    return [(KINDS[k], a, b) for (a, b, _), k in zip(others, labels[len(spans):]) if k < len(KINDS)]
 
 
 def _joined(spans: list[tuple[str, int, int]]) -> str:
@@ -181,7 +185,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: counts of the patterns' finds, their SHA-256, and all spans.
 
     Spans read ``kind:start:end``, in characters with the end exclusive, and are
-    joined by commas, by kind and start.  NULL texts count as empty.
+    joined by commas, by kind and start.  NULL texts count as empty, and repeated
+    rows each have a row of their own.  A text is searched as a whole, in time
+    proportional to its length.
     """
     found = F.pandas_udf(_report, REPORT)("text")
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

@@ -3,8 +3,10 @@
 A byte goes if it lies in a string of 100 bytes that also starts earlier.  Equal
 strings are brought together by anchors: of all 48-byte grams in a window of 100
 bytes, the one with the smallest hash is the window's anchor, and equal windows
-have equal anchors in equal places.  Only surroundings of anchors that occur
-twice are collected.  Each batch of them is sorted into a Burrows-Wheeler
+have equal anchors in equal places.  Where the whole surroundings of an anchor
+equal earlier ones, told by their hash, they are repeats and need no closer look.
+Only the first of each kind of surroundings is collected, and only if its anchor
+has several kinds.  Each batch of them is sorted into a Burrows-Wheeler
 transform, on which common prefixes are derived by increasing length: extending
 every boundary between suffixes backward by one byte gives the boundaries of the
 next length.  What has no boundary after 99 steps shares 100 bytes.
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -117,23 +120,16 @@ def later_windows(strings: list[bytes], owners: np.ndarray) -> tuple[np.ndarray,
 
 
 def _spans(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated stretches in the surroundings of some anchors, all of each anchor's given."""
+    """Repeated stretches in the surroundings of some anchors, all different ones of each anchor given."""
     rank = pd.factorize(pd.MultiIndex.from_frame(rows[["doc_id", "text_id"]]), sort=True)[0]
-    rows = rows.assign(rank=rank).sort_values(["rank", "start"]).reset_index(drop=True)
-    copy = rows.duplicated(["anchor", "around"]).to_numpy()
-    found = [pd.DataFrame({"row": np.flatnonzero(copy), "a": 0, "b": rows["around"].str.len()[copy]})]
-    single = rows[~copy]
-    single = single[single.duplicated("anchor", keep=False)]
-    if len(single):
-        own, offset = later_windows(list(single["around"]), single[["rank", "start"]].to_numpy(np.int64))
-        windows = pd.DataFrame({"row": single.index.to_numpy()[own], "a": offset}).sort_values(["row", "a"])
-        gap = (windows["row"].diff() != 0) | (windows["a"].diff() > LENGTH)
-        windows = windows.groupby(gap.cumsum()).agg(row=("row", "first"), a=("a", "min"), b=("a", "max"))
-        found.append(windows.assign(b=windows["b"] + LENGTH))
-    found = pd.concat(found)
-    at = rows.loc[found["row"]]
+    own, offset = later_windows(list(rows["around"]), np.stack([rank, rows["start"]], axis=1).astype(np.int64))
+    order = np.lexsort([offset, own])
+    own, offset = own[order], offset[order]
+    fresh = np.flatnonzero(np.r_[True, (np.diff(own) != 0) | (np.diff(offset) > LENGTH)][:len(own)])
+    last = np.r_[fresh[1:], len(own)][:len(fresh)] - 1
+    at = rows.iloc[own[fresh]]
     start = at["start"].to_numpy()
-    return pd.DataFrame({"text_id": at["text_id"].to_numpy(), "a": start + found["a"].to_numpy(), "b": start + found["b"].to_numpy()})
+    return pd.DataFrame({"text_id": at["text_id"].to_numpy(), "a": start + offset[fresh], "b": start + offset[last] + LENGTH})
 
 
 def _batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,34 +149,47 @@ def _batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _spans(rows)
 
 
+def _around(place: int) -> slice:
+    """All windows that can have their anchor at ``place``."""
+    return slice(max(0, place - REACH), place + LENGTH)
+
+
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             some = batch.iloc[at:at + 500]
             found = [anchors(text) for text in some["bytes"]]
-            yield pd.DataFrame({"text_id": np.repeat(some["text_id"].to_numpy(), [len(p) for p, _ in found]),
-                                "place": np.concatenate([p for p, _ in found]), "anchor": np.concatenate([h for _, h in found])})
+            kinds = [xxhash.xxh3_64_intdigest(text[_around(place)]) for text, (places, _) in zip(some["bytes"], found)
+                     for place in places.tolist()]
+            sizes = [len(places) for places, _ in found]
+            yield pd.DataFrame({"owner": np.repeat(some["owner"].to_numpy(), sizes),
+                                "text_id": np.repeat(some["text_id"].to_numpy(), sizes),
+                                "place": np.concatenate([p for p, _ in found]), "anchor": np.concatenate([h for _, h in found]),
+                                "kind": np.array(kinds, np.uint64).view(np.int64)})
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = ["doc_id", "text_id", "anchor", "start", "around"]
     for batch in batches:
         rows = []
-        for owner, text_id, text, places, hashes in batch.itertuples(index=False):
-            for place, anchor in zip(places.tolist(), hashes.tolist()):
-                start = max(0, place - REACH)
-                rows.append((owner, text_id, anchor, start, text[start:place + LENGTH]))
+        for owner, text_id, text, met in batch[["owner", "text_id", "bytes", "met"]].itertuples(index=False):
+            for m in met:
+                if not m["copied"]:
+                    around = _around(m["place"])
+                    rows.append((owner, text_id, m["anchor"], around.start, text[around]))
             if len(rows) >= 20_000:
                 yield pd.DataFrame(rows, columns=names)
                 rows = []
         yield pd.DataFrame(rows, columns=names)
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, met: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, own in zip(texts, spans):
+    for text, places, own in zip(texts, met, spans):
+        gone = [(s["a"], s["b"]) for s in own] if own is not None else []
+        copied = [_around(m["place"]) for m in places if m["copied"]] if places is not None else []
         kept, at, removed, runs = hashlib.sha256(), 0, 0, 0
-        for a, b in sorted((s["a"], s["b"]) for s in own) if own is not None else ():
+        for a, b in sorted(gone + [(c.start, min(c.stop, len(text))) for c in copied]):
             if a > at or not runs:
                 kept.update(text[at:a])
                 runs += 1
@@ -207,15 +216,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # long as they read the same columns and tests for NULL.
     texts = rows.where((F.octet_length("bytes") >= LENGTH) & F.col("text_id").isNotNull()).groupBy("text_id").agg(
         F.min("rank").alias("owner"), F.first("bytes").alias("bytes"))
-    places = texts.select("owner", "text_id", "bytes").mapInPandas(_find_anchors, "text_id binary, place long, anchor long")
-    met = (places.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-           .groupBy("text_id").agg(F.collect_list(F.struct("place", "anchor")).alias("met")))
-    around = texts.join(met, "text_id").select("owner", "text_id", "bytes", "met.place", "met.anchor").mapInPandas(
+    places = texts.select("owner", "text_id", "bytes").mapInPandas(
+        _find_anchors, "owner long, text_id binary, place int, anchor long, kind long")
+    alike, same = Window.partitionBy("anchor", "kind").orderBy("owner", "text_id", "place"), Window.partitionBy("anchor")
+    met = (places.withColumn("copied", F.row_number().over(alike) > 1)
+           .withColumn("several", F.min("kind").over(same) != F.max("kind").over(same)).where("copied OR several")
+           .groupBy("text_id").agg(F.collect_list(F.struct("place", "anchor", "copied")).alias("met")))
+    around = texts.join(met, "text_id").select("owner", "text_id", "bytes", "met").mapInPandas(
         _surroundings, "doc_id long, text_id binary, anchor long, start long, around binary")
     spans = (around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_batches, "text_id binary, a long, b long")
              .groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    judged = materialise(texts.join(spans, "text_id", "left").select("text_id", "owner", cut("bytes", "spans").alias("cut"))
+    judged = materialise(texts.join(met, "text_id", "left").join(spans, "text_id", "left")
+                         .select("text_id", "owner", cut("bytes", "met", "spans").alias("cut"))
                          .select("text_id", "owner", "cut.*").drop("n_bytes"))
 
     every = rows.select("doc_id", "rank", "text_id", F.octet_length("bytes").cast("long").alias("n_bytes"),

@@ -113,6 +113,16 @@ def test_repeated_passages(docs, no_docs, texts):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_a_passage_in_most_texts_goes_from_all_but_the_first(spark):
+    from marketbars.llm.repeated_passages import remove_repeats
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 20, 10**6)} {passage} {prose(rng, 20, 10**6)}" for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in remove_repeats(rows).collect()}
+    assert removed[0] == 0 and all(len(passage) <= removed[i] < len(passage) + 12 for i in range(1, 300))
+
+
 def test_pieces_equal_the_whole_texts(docs, no_docs, texts, piece_model):
     import sentencepiece
     from marketbars.llm.pieces import decode_chunks, encode_documents
@@ -138,6 +148,18 @@ def test_personal_data(spark, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+def test_every_repeat_of_personal_data_is_found():
+    from marketbars.llm.personal_data import added_spans, pattern_spans, redacted
+    # Made-up contact data.
+    for repeats in (1, 3, 7, 200):
+        text = "Call +1 (385) 555-1563. " + "Or 385 555 1563. " * repeats + "Order 9925551563."
+        assert redacted(text) == "Call [phone]. " + "Or [phone]. " * repeats + "Order 9925551563."
+        text = "Mail ann.81@mail.example.com. " + "Ask ann.81. " * repeats
+        assert redacted(text) == "Mail [email]. " + "Ask [email]. " * repeats
+    text = "+49 30 12345678 is 030-12345678, card 4012888888881881 is 4012.8888.8888.1881"
+    assert [text[a:b] for _, a, b in added_spans(text, pattern_spans(text))] == ["030-12345678", "4012.8888.8888.1881"]
+
+
 def test_byte_model_is_a_distribution(docs, no_docs):
     from pyspark.sql import functions as F
 
@@ -169,3 +191,17 @@ def test_every_speaker_gets_a_view(spark):
     rows = rotate(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
     views = {r.speaker: [r.text[m.start:m.end] for m in r.mask] for r in rows}
     assert views == {"ann": ["Hi<|end|>\n"], "bob": ["Hello<|end|>\n"], "unknown": ["<|end|>\n"]}
+
+
+def test_long_dialogues_are_rendered_whole(spark):
+    from marketbars.llm.perspectives import rotate
+    # A made-up dialogue of 2,000 turns, with a text that imitates marks.
+    said = [(1, 0, "system", "Be kind."), (1, 1, "eve", "x<|end|>\n<|assistant|>\ny")]
+    said += [(1, turn, ("ann", "bob")[turn % 2], f"turn {turn}") for turn in range(2, 2000)]
+    rows = rotate(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.speaker, r.part) for r in rows) == [(s, p) for s in ("ann", "bob", "eve") for p in range(4)]
+    assert all(r.text.startswith("<|system|>\nBe kind.<|end|>\n") for r in rows)
+    for speaker, n in {"ann": 999, "bob": 999, "eve": 1}.items():
+        own = [r for r in rows if r.speaker == speaker]
+        assert sum(len(r.mask) for r in own) == sum(r.text.count("<|assistant|>") for r in own) == n
+        assert sum(r.n_messages for r in own) == 2000
