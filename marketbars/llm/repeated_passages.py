@@ -31,7 +31,7 @@ from marketbars.llm.text import materialise
 LENGTH = 100
 GRAM = 48
 REACH = LENGTH - GRAM  # an anchor lies at most so far behind its window's start
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 17  # what sorting suffixes needs then fits a processor's cache
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -135,18 +135,18 @@ def _spans(rows: pd.DataFrame) -> pd.DataFrame:
 def _batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Batches that keep the rows of an anchor together, from parts sorted by anchor."""
     held, size = [], 0
-    for part in parts:
+    for part in (rows.iloc[at:at + 500] for rows in parts for at in range(0, len(rows), 500)):
         held.append(part)
         size += int(part["around"].str.len().sum())
-        if size >= BATCH_BYTES:
+        last = part["anchor"].iloc[-1]
+        if size >= BATCH_BYTES and held[0]["anchor"].iloc[0] != last:
             rows = pd.concat(held, ignore_index=True)
-            full = rows["anchor"] != rows["anchor"].iloc[-1]
-            if full.any():
-                yield _spans(rows[full])
+            full = rows["anchor"] != last
+            yield _spans(rows[full])
             held = [rows[~full]]
             size = int(held[0]["around"].str.len().sum())
-    if held and len(rows := pd.concat(held, ignore_index=True)):
-        yield _spans(rows)
+    if held:
+        yield _spans(pd.concat(held, ignore_index=True))
 
 
 def _around(place: int) -> slice:
