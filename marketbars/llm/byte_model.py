@@ -9,8 +9,8 @@ are left out.  Counts cover the whole corpus.
 The trie grows with the corpus, so no task holds all of it.  Paths of up to
 ``SHARED`` bytes of context are few and go to every task.  Longer ones are dealt out
 by the ``SHARED + 1`` bytes before the last, as all that a byte's prediction needs
-besides has these in common.  Only the distinct grams of a chunk of texts travel,
-and their probabilities return to the chunk.
+besides has these in common.  The distinct grams of a chunk of texts travel in one
+packed block for each such branch, and their probabilities return in the same order.
 
 The baseline needs the corpus count of every word of every text.  Tasks number
 the words of a chunk, only the distinct words of a chunk travel to be
@@ -35,7 +35,7 @@ from marketbars.llm.text import materialise
 # UTF-8 never uses these bytes: the first stands before each text, the other ends it.
 BEFORE, END = b"\xfe", b"\xff"
 CONTEXT, SHARED = 5, 2
-BRANCH_GRAMS = 1 << 17
+BRANCH_BYTES = 8 << 20
 BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 32 << 20
 END_WORD = b""
@@ -131,13 +131,6 @@ class GramCounts:
         self.waiting, self.size = {True: [], False: []}, 0
 
 
-def _rows(keys: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
-    for at in range(0, len(keys), 1 << 16):
-        part = slice(at, at + (1 << 16))
-        yield pd.DataFrame({"gram": keys[part].astype(np.int64)} | {
-            name: x[part] if isinstance(x, np.ndarray) else x for name, x in columns.items()})
-
-
 def learn(docs: DataFrame, context: int = CONTEXT) -> ByteModel:
     """The model after all texts of ``docs``, with contexts of up to ``context`` bytes, in one piece."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,43 +139,58 @@ def learn(docs: DataFrame, context: int = CONTEXT) -> ByteModel:
             for text in batch["text"]:
                 counts.add(_bytes(text))
         counts.merge()
-        yield from _rows(counts.keys, n=counts.n)
+        yield pd.DataFrame({"gram": counts.keys.astype(np.int64), "n": counts.n})
 
     found = (docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
              .toArrow())
     return ByteModel(found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy(), context)
 
 
-def _pack_grams(counts: GramCounts) -> bytes:
-    return zlib.compress(np.diff(counts.keys, prepend=np.uint64(0)).tobytes() + counts.n.astype("<u8").tobytes(), 1)
+def _pack_grams(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Sorted grams, as the bytes of their steps place by place, and a value of four bytes for each."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return zlib.compress(steps.T.tobytes() + values.tobytes(), 1)
+
 
+def _unpack_grams(packed: bytes, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    packed = zlib.decompress(packed)
+    n = len(packed) // 12
+    steps = np.frombuffer(packed, np.uint8, 8 * n).reshape(8, n).T.copy().view(np.uint64)[:, 0]
+    return np.cumsum(steps, dtype=np.uint64), np.frombuffer(packed, kind, offset=8 * n)
 
-def _unpack_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for chunk, packed in batch[["chunk", "grams"]].itertuples(index=False):
-            steps, n = np.frombuffer(zlib.decompress(packed), "<u8").reshape(2, -1)
-            yield from _rows(np.cumsum(steps, dtype=np.uint64), n=n.astype(np.int64), chunk=chunk)
 
+def _blocks(counts: GramCounts, branches: int) -> Iterator[tuple[int, bytes]]:
+    """The grams and their counts, in a block for each branch of the trie that has any."""
+    before = _shorter(counts.keys >> np.uint64(8), SHARED)
+    branch = (before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(branches)
+    order = np.argsort(branch, kind="stable")
+    starts = np.flatnonzero(np.diff(branch[order], prepend=np.uint64(branches)))
+    for own in np.split(order, starts[1:]):
+        yield int(branch[own[0]]), _pack_grams(counts.keys[own], counts.n[own].astype("<u4"))
 
-def gram_probabilities(counts: DataFrame, shared: ByteModel) -> DataFrame:
-    """``gram`` and its log10 probability ``value``, for all of ``counts`` (gram, n); n is 0 for those not learned."""
-    known = counts.sparkSession.sparkContext.broadcast(shared)
 
-    def branch(found: pd.DataFrame) -> pd.DataFrame:
-        keys, n = found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy()
-        model = ByteModel(keys[n > 0], n[n > 0], shorter=known.value)
-        return pd.DataFrame({"gram": found["gram"], "value": model.log_probabilities(keys)})
+def gram_probabilities(blocks: DataFrame, shared: ByteModel) -> DataFrame:
+    """The log10 probabilities of the grams in ``blocks`` (chunk, branch, grams), for each block in its order.
+
+    The blocks of a branch hold all counts that its probabilities depend on.
+    """
+    known = blocks.sparkSession.sparkContext.broadcast(shared)
+
+    def branch(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [_unpack_grams(packed, "<u4") for packed in rows["grams"]]
+        keys, n = _sums(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]).astype(np.int64))
+        value = ByteModel(keys[n > 0], n[n > 0], shorter=known.value).log_probabilities(keys).astype("<f4")
+        return pd.DataFrame({"chunk": rows["chunk"], "grams": [_pack_grams(k, value[np.searchsorted(keys, k)]) for k, _ in found]})
 
-    before = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1))
-    branches = counts.count() // BRANCH_GRAMS + 1
-    return (counts.groupBy(F.pmod(F.xxhash64(before), F.lit(branches)).alias("branch"))
-            .applyInPandas(branch, "gram long, value double"))
+    return blocks.groupBy("branch").applyInPandas(branch, "chunk long, grams binary")
 
 
 def _add_up(values: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
     """The score of each of a chunk's texts, from the probabilities of the chunk's grams."""
-    order = np.argsort(values["gram"].to_numpy())
-    keys, value = values["gram"].to_numpy()[order].astype(np.uint64), values["value"].to_numpy()[order]
+    found = [_unpack_grams(packed, "<f4") for packed in values["grams"]]
+    keys, value = np.concatenate([k for k, _ in found]), np.concatenate([v for _, v in found]).astype(float)
+    order = np.argsort(keys)
+    keys, value = keys[order], value[order]
     scores = [float(value[np.searchsorted(keys, grams(zlib.decompress(text)))].sum()) for text in docs["packed"]]
     return docs[["chunk", "doc_id", "held_out", "bag"]].astype({"doc_id": "Int64"}).assign(score=scores)
 
@@ -215,6 +223,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     shared = learn(docs.where("NOT held_out"), SHARED)
+    branches = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BRANCH_BYTES + 1
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = TaskContext.get().partitionId() << 24
@@ -224,14 +233,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             n = np.bincount(np.concatenate(learned), minlength=len(vocabulary)) if learned else np.zeros(len(vocabulary), int)
             words = pd.DataFrame({"word": [xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in vocabulary], "n": n})
             words["place"] = np.arange(len(words))
-            empty = dict.fromkeys(("doc_id", "held_out", "packed", "bag", "grams"))
+            empty = dict.fromkeys(("doc_id", "held_out", "packed", "bag", "branch", "grams"))
             for at in range(0, len(words), 1 << 16):
                 yield words.iloc[at:at + (1 << 16)].assign(chunk=chunk, **empty)
             yield pd.DataFrame(rows, columns=["doc_id", "held_out", "packed", "bag"]).astype({"doc_id": "Int64"}).assign(
-                chunk=chunk, word=None, n=None, place=None, grams=None)
+                chunk=chunk, **dict.fromkeys(("word", "n", "place", "branch", "grams")))
             counts.merge()
-            yield pd.DataFrame({"chunk": [chunk], "grams": [_pack_grams(counts)]}).assign(
-                **dict.fromkeys(("word", "n", "place", "doc_id", "held_out", "packed", "bag")))
+            yield pd.DataFrame(_blocks(counts, branches), columns=["branch", "grams"]).assign(
+                chunk=chunk, **dict.fromkeys(("word", "n", "place", "doc_id", "held_out", "packed", "bag")))
 
         for batch in batches:
             for doc_id, text, out in batch.itertuples(index=False):
@@ -249,10 +258,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             yield from chunk_rows()
 
     chunks = materialise(docs.mapInPandas(
-        read, "chunk long, word long, n long, place int, doc_id long, held_out boolean, packed binary, bag binary, grams binary"))
-    found = chunks.where("grams IS NOT NULL").select("chunk", "grams").mapInPandas(_unpack_grams, "gram long, n long, chunk long")
-    values = gram_probabilities(materialise(found.groupBy("gram").agg(F.sum("n").alias("n"))), shared)
-    scored = (found.select("chunk", "gram").join(values, "gram").groupBy("chunk")
+        read, "chunk long, word long, n long, place int, doc_id long, held_out boolean, packed binary, bag binary, "
+              "branch long, grams binary"))
+    values = gram_probabilities(chunks.where("grams IS NOT NULL").select("chunk", "branch", "grams"), shared)
+    scored = (values.groupBy("chunk")
               .cogroup(chunks.where("packed IS NOT NULL").select("chunk", "doc_id", "held_out", "packed", "bag").groupBy("chunk"))
               .applyInPandas(_add_up, "chunk long, doc_id long, held_out boolean, bag binary, score double"))
     same = Window.partitionBy("word")
