@@ -84,13 +84,15 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     fresh = np.r_[True, last[by_last][1:] != last[by_last][:-1]]
     bound[fresh] = 1
     rest = np.flatnonzero(~fresh)
+    above, below = by_last[rest - 1], by_last[rest]
     for _ in range(length - 1):
-        if not len(rest):
-            break
         passed = np.cumsum(bound, dtype=np.int32)
-        split = passed[by_last[rest]] > passed[by_last[rest - 1]]
-        bound[rest[split]] = 1
-        rest = rest[~split]
+        split = passed.take(below) > passed.take(above)
+        if split.any():
+            bound[rest[split]] = 1
+            rest, above, below = rest[~split], above[~split], below[~split]
+        else:  # without a new boundary, no later step has one either
+            break
     shared = np.zeros(len(text), bool)
     shared[rest] = True
     return shared
