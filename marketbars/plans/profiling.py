@@ -92,8 +92,8 @@ def profile_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, preview, key), ``item`` and ``value`` texts, plus a number where
     one applies.  Shape, NULL counts and distinct ISINs come from a single
     aggregation pass; frequencies, minute texts and the preview are one
-    distributed aggregation or top-k each; the trial key hashes the first
-    preview line.
+    distributed aggregation or top-k each.  The record keys of all lines that
+    can be parsed are counted, with the smallest as an example.
     """
     lines = lines_of(spark, tables_dir)
     types = {f.name: f.dataType.simpleString() for f in lines.schema.fields}
@@ -120,10 +120,7 @@ def profile_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     freqs = profile.value_counts(lines)
     times = profile.distinct_times(lines)
     head = profile.preview(lines)
-    first = head.where(F.col("n") == 1).select("isin", "date", "time")
-    trial = keyed_bars(parse_bars(
-        lines.join(first, [lines[c].eqNullSafe(first[c]) for c in ("isin", "date", "time")],
-                   "left_semi").limit(1)))
+    keys = keyed_bars(parse_bars(lines)).agg(F.min("key").alias("key"), F.count_distinct("key").alias("n"))
     parts = [
         overview_rows,
         rows(freqs, "frequency", F.concat_ws(":", "column_name", "rank"), F.col("value"),
@@ -131,7 +128,7 @@ def profile_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows(times, "time", F.coalesce("time", F.lit("NULL")), F.col("time"), F.col("n_rows")),
         rows(head, "preview", F.col("n"),
              F.to_json(F.struct(*[c for c in head.columns if c != "n"])), F.col("n")),
-        rows(trial, "key", F.lit("trial_key"), F.col("key"), F.lit(None)),
+        rows(keys, "key", F.lit("record_key"), F.col("key"), F.col("n")),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -9,6 +9,7 @@
 * ``ledger`` - one row per loaded day and load, appended last.  With ``ledger_file`` it
   is that CSV file instead.
 * ``file_ledger`` - one row per file that was loaded after the rest of its day.
+* ``compacting`` - raw rows of the days that are being compacted, empty otherwise.
 
 One writer at a time is assumed; the ledger is written after everything else,
 so a crashed load is simply repeated and staging hides the repeated rows.
@@ -95,6 +96,24 @@ class Warehouse:
         replace_partitions(self.raw().limit(0), self.path("raw"), "load_date", [day])
         rejects = self._read("rejects", REJECTS_SCHEMA)
         replace_partitions(rejects.limit(0), self.path("rejects"), "load_date", [day])
+        replace_partitions(self._read("compacting", RAW_SCHEMA).limit(0), self.path("compacting"), "load_date", [day])
+
+    def compact_days(self, days: list) -> None:
+        """Rewrites days of the raw table in few files, with one copy of each row.
+
+        Their rows go to a second table first, which is emptied at the end.  A run that was
+        cut short leaves them there, and the next one puts them back.
+        """
+        aside = lambda: self._read("compacting", RAW_SCHEMA)
+        left = [r.load_date for r in aside().select("load_date").distinct().collect()]
+        days = list({*days, *left})
+        if not days:
+            return
+        (rebalanced(self.raw().where(F.col("load_date").isin(days)).distinct(), "load_date")
+         .write.mode("append").partitionBy("load_date").parquet(self.path("compacting")))
+        replace_partitions(aside().distinct() if left else aside(), self.path("raw"), "load_date", [])
+        (aside().limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("load_date").parquet(self.path("compacting")))
 
     def raw_rows_by_day(self) -> DataFrame:
         return self.raw().groupBy("load_date").agg(F.count(F.lit(1)).alias("raw_rows"))
