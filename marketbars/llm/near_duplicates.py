@@ -190,6 +190,17 @@ def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"counter": some, "n": total[some]})
 
 
+def of_different_groups(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Joins rows (element, root_a) and (element, root_b) of one element but different roots.
+
+    Groups meet before their members do, so the many members that a group may have
+    on an element never meet each other.
+    """
+    groups = (a.select("element", "root_a").distinct().join(b.select("element", "root_b").distinct(), "element")
+              .where("root_a <> root_b"))
+    return a.join(groups, ["element", "root_a"]).join(b, ["element", "root_b"])
+
+
 def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
     """All pairs of ``sets`` (id, root, bag) with different roots that may be similar enough.
 
@@ -230,8 +241,8 @@ def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
     both = F.col("size_a") + F.col("size_b")
     smaller = side("a").where(enough("a", 2 * F.col("size_a")))
     ordered = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
-    return (smaller.join(side("b"), "element")
-            .where(ordered & (F.col("root_a") != F.col("root_b")) & enough("a", both) & enough("b", both))
+    return (of_different_groups(smaller, side("b"))
+            .where(ordered & enough("a", both) & enough("b", both))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
