@@ -25,6 +25,7 @@ from marketbars.llm.text import materialise, plain_words, with_shingles
 SHINGLE = 5
 BLOCKS, BLOCK_BITS = 4, 16
 RADIUS = 15
+BROADCAST_ROWS = 600_000
 
 
 def simhash(hashes: Column) -> Column:
@@ -59,6 +60,14 @@ def _items(benchmark: DataFrame) -> DataFrame:
                        .where(F.col("n_words") >= SHINGLE))
 
 
+def _beside(df: DataFrame, rows: int) -> DataFrame:
+    """Sends a table of known length to every task if it is short, and has it sorted and merged otherwise.
+
+    Spark's own estimate takes arrays for single values, so tables made from them look far too small.
+    """
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("merge")
+
+
 def _identity() -> Column:
     """Tells rows apart even where ids repeat or are missing."""
     return F.xxhash64("doc_id", "text")
@@ -72,13 +81,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     identifies the row of ``docs``; repeated rows are reported once.
     """
     items = _items(benchmark)
+    n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum(F.size("item_shingles")), F.lit(0))).first()
     anchors = items.select("n_words", F.posexplode_outer("item_shingles").alias("item_place", "shingle")).distinct()
     hashed = docs.select("doc_id", _identity().alias("row_hash"), _hashed_words(F.col("text")).alias("hashes"))
     placed = (with_shingles(hashed, SHINGLE)
               .select("doc_id", "row_hash", F.size("hashes").alias("text_words"),
                       F.posexplode_outer("shingles").alias("place", "shingle")))
     # A window may stick out of a short text: it then holds what the text has.
-    windows = (placed.join(anchors, "shingle")
+    windows = (placed.join(_beside(anchors, n_shingles), "shingle")
                .select("doc_id", "row_hash", "n_words",
                        F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"),
                                                     F.col("text_words") - F.col("n_words"))).alias("start"))
@@ -95,14 +105,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
               .withColumn("blocks", F.array(*blocks(F.col("fingerprint"))))
               .select("*", F.posexplode_outer("blocks").alias("block", "value")).drop("blocks"))
 
-    near = F.lit([x for x in range(1 << BLOCK_BITS) if x.bit_count() <= RADIUS // BLOCKS])
+    near = [x for x in range(1 << BLOCK_BITS) if x.bit_count() <= RADIUS // BLOCKS]
     index = (items.select("item_id", "item_print", F.posexplode_outer(F.array(*blocks(F.col("item_print")))).alias("block", "own"))
-             .select("item_id", "item_print", "block", "own", F.explode_outer(near).alias("flips"))
+             .select("item_id", "item_print", "block", "own", F.explode_outer(F.lit(near)).alias("flips"))
              .select("item_id", "item_print", "block", F.col("own").bitwiseXOR(F.col("flips")).alias("value")))
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    found = (prints.join(index, ["block", "value"]).where(close)
+    found = (prints.join(_beside(index, n_items * BLOCKS * len(near)), ["block", "value"]).where(close)
              .dropDuplicates(["row_hash", "start", "n_words", "item_id"])
-             .join(items.select("item_id", "item_shingles"), "item_id")
+             .join(_beside(items.select("item_id", "item_shingles"), n_shingles), "item_id")
              .withColumn("similarity", overlap(F.col("shingles"), F.col("item_shingles")))
              .where(F.col("similarity") >= similarity))
     return found.select("doc_id", "row_hash", "item_id", "start", "n_words", "similarity")

@@ -68,8 +68,11 @@ def test_shards_are_equal_and_gapless(docs, no_docs, texts):
     assert abs(np.mean(drawn) - 250) < 3 and 8 < np.std(drawn) < 16
 
 
-def test_benchmark_passages(spark, docs, no_docs, texts):
+@pytest.mark.parametrize("broadcast_rows", [0, 600_000])
+def test_benchmark_passages(spark, docs, no_docs, texts, monkeypatch, broadcast_rows):
+    from marketbars.llm import decontamination
     from marketbars.llm.decontamination import contaminated, drop_contaminated
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     passage = " ".join(texts[20].split()[500:530])
     items = spark.createDataFrame([(7, passage.upper()), (8, None), (9, "too short"), (10, "a b c d e f g h")],
                                   "item_id long, text string")
