@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# What a candle needs of a staged bar.
+INPUT_COLUMNS = ["isin", "date", "time", "startprice", "maxprice", "minprice", "endprice", "tradedvolume"]
+
 
 def resample(staged: DataFrame, minutes: int = 30) -> DataFrame:
     """One candle per security, date and span of ``minutes`` counted from midnight.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import bars, daily, staging
 from marketbars.plans.sql_parts import (PARSED_CTE, REJECTED_CTE, STAGED_CTE, SUMMARY_CTE,
                                         month_filter)
+from marketbars.schema import STAGED_COLUMNS
 from marketbars.sources.tables import MarketTables
 
 DEFAULT_MONTH = "2022-03"
@@ -24,12 +25,12 @@ def parsed_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.parse_bars(lines_of(spark, tables_dir))
 
 
-def staged_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stage_bars(bars.keyed_bars(parsed_of(spark, tables_dir)))
+def staged_of(spark: SparkSession, tables_dir: str, columns=STAGED_COLUMNS) -> DataFrame:
+    return staging.stage_bars(bars.keyed_bars(parsed_of(spark, tables_dir)), columns=columns)
 
 
 def summary_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.daily_summary(staged_of(spark, tables_dir))
+    return daily.daily_summary(staged_of(spark, tables_dir, daily.INPUT_COLUMNS))
 
 
 PARSE_BARS_SQL = "WITH" + PARSED_CTE + " SELECT * FROM parsed"
@@ -85,7 +86,7 @@ SELECT isin, date, first_time, last_time, opening_price, closing_price FROM dail
 
 def daily_open_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing start price per security and day."""
-    return daily.daily_open_close(staged_of(spark, tables_dir))
+    return daily.daily_open_close(staged_of(spark, tables_dir, daily.INPUT_COLUMNS))
 
 
 DAILY_RANGE_VOLUME_SQL = "WITH" + SUMMARY_CTE + """
@@ -94,7 +95,7 @@ SELECT isin, date, min_price, max_price, traded_volume, n_bars FROM daily"""
 
 def daily_range_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low, high, volume and bar count per security and day."""
-    return daily.daily_range_volume(staged_of(spark, tables_dir))
+    return daily.daily_range_volume(staged_of(spark, tables_dir, daily.INPUT_COLUMNS))
 
 
 DAILY_CHANGE_SQL = "WITH" + SUMMARY_CTE + """
@@ -103,7 +104,7 @@ SELECT isin, date, closing_price, prev_closing_price, pct_change_closing_price F
 
 def daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous close and percent change per security and day."""
-    return daily.daily_change(staged_of(spark, tables_dir))
+    return daily.daily_change(staged_of(spark, tables_dir, daily.INPUT_COLUMNS))
 
 
 DAILY_SUMMARY_SQL = "WITH" + SUMMARY_CTE + " SELECT * FROM summary"
@@ -125,7 +126,7 @@ def month_rows(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH)
     before deduplication is exact and spares staging the later months.
     """
     parsed = daily.up_to_month(parsed_of(spark, tables_dir), month)
-    staged = staging.stage_bars(bars.keyed_bars(parsed))
+    staged = staging.stage_bars(bars.keyed_bars(parsed), columns=daily.INPUT_COLUMNS)
     return daily.month_slice(daily.daily_summary(staged), month)
 
 
