@@ -62,11 +62,10 @@ def withdraw_day(wh: Warehouse, day) -> Optional[DataFrame]:
     if day not in wh.loaded_days():
         return None
     rest = wh.raw().where(~F.col("load_date").eqNullSafe(F.lit(str(day)).cast("date")))
-    staged = staging.stage_bars(rest).checkpoint()
-    if not staging.check_not_null(staged):
+    if not staging.would_pass(rest):
         return None
     wh.delete_day(day)
-    wh.replace_staged(staged)
+    wh.replace_staged(staging.stage_bars(wh.raw()))
     found = _update_summary(wh)
     wh.forget_day(day)
     return found

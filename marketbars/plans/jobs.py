@@ -91,9 +91,9 @@ def audit_summary(wh: Warehouse, standing: DataFrame) -> DataFrame:
 
     Nothing is written.  There are no rows if the rebuilt staged bars fail their test.
     """
-    staged = staging.stage_bars(wh.raw()).checkpoint()
+    staged = staging.stage_bars(wh.raw(), columns=daily.INPUT_COLUMNS)
     found = changes.compare_by_month(standing, daily.daily_summary(staged))
-    return found if staging.check_not_null(staged) else found.limit(0)
+    return found if staging.would_pass(wh.raw()) else found.limit(0)
 
 
 def append_day(wh: Warehouse, lines: DataFrame) -> int:

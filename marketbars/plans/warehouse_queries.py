@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import bars, staging
 from marketbars.operators.loads import loaded_files
 from marketbars.operators.changes import changes_by_date, volume_by_date
-from marketbars.operators.daily import daily_summary
+from marketbars.operators.daily import INPUT_COLUMNS, daily_summary
 from marketbars.plans import corrections, jobs, merges
 from marketbars.schema import RAW_COLUMNS, SUMMARY_COLUMNS
 from marketbars.plans.sql_parts import LOADED_KEYED_CTE, STAGED_BODY, summary_ctes
@@ -375,4 +375,4 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a summary that missed every late correction differs from a full rebuild, month by month."""
     wh = seeded_warehouse(spark, tables_dir, "audit", with_ledger=False)
     punctual = wh.raw().where(F.col("date") == F.col("load_date"))
-    return jobs.audit_summary(wh, daily_summary(staging.stage_bars(punctual)))
+    return jobs.audit_summary(wh, daily_summary(staging.stage_bars(punctual, columns=INPUT_COLUMNS)))
