@@ -61,6 +61,17 @@ def test_listing_and_lines(spark, tmp_path):
     assert len(drop.lines([dt.date(2022, 3, 2)]).collect()) == 3
 
 
+def test_only_files_with_rejects_are_read_for_them(spark, tmp_path, monkeypatch):
+    root, read, rejected = write_drop(str(tmp_path / "drop")), [], lake_jobs.bars.rejected_rows
+    monkeypatch.setattr(lake_jobs.bars, "rejected_rows", lambda lines: read.append(lines) or rejected(lines))
+    lake_jobs.convert_drops_to_lake(spark, root, str(tmp_path / "lake"), str(tmp_path / "rejects"), 2022)
+    assert {r.source_file for r in read[0].collect()} == {"2022-03-01/a.csv", "2022-03-02/a.csv"}
+    # Here no line fits.
+    root = write_drop(str(tmp_path / "drop2"), {"2022-03-01/b.csv": [FILES["2022-03-01/a.csv"][2]]}, {})
+    lake_jobs.convert_drops_to_lake(spark, root, str(tmp_path / "lake2"), str(tmp_path / "rejects2"), 2022)
+    assert spark.read.parquet(str(tmp_path / "rejects2")).count() == 1
+
+
 def test_convert_to_lake_and_rerun(spark, tmp_path):
     root = write_drop(str(tmp_path / "drop"))
     lake, rejects = str(tmp_path / "lake"), str(tmp_path / "rejects")
