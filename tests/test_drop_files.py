@@ -180,6 +180,20 @@ def test_stream_aggregates(spark, tmp_path):
     assert vols[dt.date(2022, 3, 1)] == 205
 
 
+def _listing_tasks(monkeypatch, run):
+    """The setting that bounds the tasks which look up a micro-batch's files."""
+    name, found, write = "spark.sql.sources.parallelPartitionDiscovery.parallelism", [], ingest.write_batch
+    monkeypatch.setattr(ingest, "write_batch", lambda df, *to: found.append(int(df.sparkSession.conf.get(name))) or write(df, *to))
+    run().awaitTermination()
+    return found
+
+
+def test_running_volume_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    root = write_drop(str(tmp_path / "drop"))
+    found = _listing_tasks(monkeypatch, lambda: ingest.daily_volume_stream(spark, root, str(tmp_path / "v"), str(tmp_path / "vc")))
+    assert found == [4 * spark.sparkContext.defaultParallelism]
+
+
 def test_jobs_over_a_csv_folder_match_the_landed_lines(spark, tmp_path):
     from marketbars.plans import jobs
     from marketbars.session import scratch_dir
