@@ -194,6 +194,13 @@ def test_running_volume_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch
     assert found == [4 * spark.sparkContext.defaultParallelism]
 
 
+def test_running_deduplication_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    root = write_drop(str(tmp_path / "drop"))
+    found = _listing_tasks(monkeypatch, lambda: ingest.dedup_stream(
+        spark, root, FolderDrop(spark, root).listing(), str(tmp_path / "d"), str(tmp_path / "dc")))
+    assert found == [4 * spark.sparkContext.defaultParallelism]
+
+
 def test_jobs_over_a_csv_folder_match_the_landed_lines(spark, tmp_path):
     from marketbars.plans import jobs
     from marketbars.session import scratch_dir
