@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.keys import key_parts
 from marketbars.functions.parsing import folder_day, parse_time
 from marketbars.operators.bars import line_parses
 from marketbars.schema import BAR_COLUMNS, DESCRIPTIVE_COLUMNS
@@ -23,19 +24,16 @@ def late_bars(parsed: DataFrame) -> DataFrame:
             .withColumn("days_late", F.datediff("load_date", "date").cast("int")))
 
 
-def _versions(keyed: DataFrame, extra: list[str]) -> DataFrame:
-    """Distinct rows over the 14 bar columns per key (NULLs equal), with counts."""
-    return keyed.groupBy("key", *extra, *BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def duplicate_summary(keyed: DataFrame) -> DataFrame:
     """Per load day: lines, keys, repeated lines and keys with conflicting versions.
 
-    One chain: distinct versions per (day, key) with their line counts (exact
-    repeats collapse before the shuffle), then per key, then per day.
+    One chain: distinct versions per day with their line counts (exact repeats collapse
+    before the shuffle), then per key, then per day.  Keys are told apart by what they
+    are made of, as hashes would make up much of the bytes that are shuffled.
     """
-    per_key = (_versions(keyed, ["load_date"])
-               .groupBy("load_date", "key")
+    versions = keyed.groupBy("load_date", *BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    security, *minute = key_parts()
+    per_key = (versions.groupBy("load_date", security.alias("_security"), *minute)
                .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
     return (per_key.groupBy("load_date")
             .agg(F.sum("_rows").alias("n_rows"),

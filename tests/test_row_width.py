@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.operators import bars, daily, staging
+from marketbars.operators import bars, daily, quality, staging
 from marketbars.plans import corrections, jobs
 from tests.test_bars_and_summary import LINE_SCHEMA, line
 from tests.test_load_jobs import D1, D2, make_drop, rows_for_days, warehouse
@@ -42,3 +42,12 @@ def test_summary_moves_neither_texts_nor_hashes(spark):
     assert sorted(map(str, few.collect())) == sorted(map(str, all_columns.select(*few.columns).collect()))
     assert all_columns.select("key").distinct().count() == 3
     assert not staging.would_pass(keyed.where(F.col("isin").isNull())) and staging.would_pass(keyed.where("isin = 'A'"))
+
+
+def test_duplicate_summary_moves_no_hashes(spark):
+    # Invented bars: a repeat, a key in two letter cases and a bar without an ISIN.
+    rows = [line("A", "2022-03-01", "08:00", 10.0), line("A", "2022-03-01", "08:00", 10.0), line("a", "2022-03-01", "08:00", 10.0),
+            line(None, "2022-03-01", "08:00", 1.0), line("", "2022-03-01", "08:00", 1.0), line("B", None, None, 1.0)]
+    found = quality.duplicate_summary(bars.keyed_bars(bars.parse_bars(spark.createDataFrame(rows, LINE_SCHEMA))))
+    assert "sha1" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r)[1:] for r in found.collect()] == [(6, 3, 1, 2)]
