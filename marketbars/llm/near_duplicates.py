@@ -10,7 +10,9 @@ Each document first meets the first member of its band.  Where a band still hold
 several groups after that, a search without gaps follows for its members.  All
 shingles have one order, rare ones first.  Two texts that are similar enough share
 one of the first shingles of both, so only those are joined, and the number of
-pairs follows what texts have in common beyond a shared template.
+pairs follows what texts have in common beyond a shared template.  The smallest text
+with a shingle meets the others first, which unites most groups before all pairs
+of those still apart are looked for.
 """
 
 from __future__ import annotations
@@ -190,26 +192,34 @@ def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"counter": some, "n": total[some]})
 
 
-def of_different_groups(a: DataFrame, b: DataFrame) -> DataFrame:
+def of_different_groups(a: DataFrame, b: DataFrame, sized: bool = False) -> DataFrame:
     """Joins rows (element, root_a) and (element, root_b) of one element but different roots.
 
     Groups meet before their members do, so the many members that a group may have
-    on an element never meet each other.
+    on an element never meet each other.  With ``sized``, rows also have a size and the
+    largest size that they reach, and only those in reach of each other are joined.  A row
+    meets a group only if some member could be in reach.
     """
-    groups = (a.select("element", "root_a").distinct().join(b.select("element", "root_b").distinct(), "element")
-              .where("root_a <> root_b"))
-    return a.join(groups, ["element", "root_a"]).join(b, ["element", "root_b"])
+    if not sized:
+        a, b = (df.withColumns({f"size_{x}": F.lit(0), f"reach_{x}": F.lit(0)}) for df, x in ((a, "a"), (b, "b")))
+    span = lambda df, x: df.groupBy("element", f"root_{x}").agg(
+        F.min(f"size_{x}").alias(f"low_{x}"), F.max(f"size_{x}").alias(f"high_{x}"), F.max(f"reach_{x}").alias(f"far_{x}"))
+    groups = (span(a, "a").join(span(b, "b"), "element")
+              .where("root_a <> root_b AND low_a <= far_b AND low_b <= far_a")
+              .select("element", "root_a", "root_b", "low_b", "far_b"))
+    some = a.join(groups, ["element", "root_a"]).where("size_a <= far_b AND low_b <= reach_a").drop("low_b", "far_b")
+    return some.join(b, ["element", "root_b"]).where("size_a <= reach_b AND size_b <= reach_a")
 
 
-def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """All pairs of ``sets`` (id, root, bag) with different roots that may be similar enough.
+def first_elements(sets: DataFrame, least: float) -> DataFrame:
+    """The first elements of each of ``sets`` (id, bag), with its size and ``reach``.
 
     Elements are ordered by how common they are, as told by counters that several
     may share; any fixed order gives all pairs, a good one gives few others.  If
     the first element that two sets share is at places i and j, they share at most
     the min(size - place) elements from there on.  That must reach the overlap that
-    ``least`` asks for, so each set needs only its first elements, and the smaller
-    set of a pair still fewer.
+    ``least`` asks for, so each set needs only its first elements.  ``reach`` is the
+    largest size of a set that may be similar enough if this element is the first shared one.
     """
     tally = (sets.select("bag").mapInPandas(_tally, "counter int, n long").groupBy("counter")
              .agg(F.sum("n").alias("n")).where("n > 1").toArrow())
@@ -217,7 +227,7 @@ def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
     common[tally["counter"].to_numpy()] = tally["n"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(common)
 
-    def first_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.iloc[at:at + 200]
@@ -228,22 +238,45 @@ def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
                     sizes.append(len(order))
                     firsts.append(elements[order[:int(len(order) * (1 - least) + 1e-6) + 1]].view(np.int64))
                 n = [len(x) for x in firsts]
+                size, place = np.repeat(sizes, n), np.concatenate([np.arange(k) for k in n])
                 yield pd.DataFrame({
-                    "id": np.repeat(some["id"].to_numpy(), n), "root": np.repeat(some["root"].to_numpy(), n),
-                    "size": np.repeat(sizes, n), "place": np.concatenate([np.arange(k) for k in n]),
-                    "element": np.concatenate(firsts)})
-
-    first = materialise(sets.select("id", "root", "bag").mapInPandas(
-        first_elements, "id long, root long, size long, place long, element long"))
-    side = lambda x: first.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "root", "size", "place")])
-    # With a small margin for rounding.
-    enough = lambda x, both: F.col(f"size_{x}") - F.col(f"place_{x}") >= both * (least / (1 + least)) - 1e-6
-    both = F.col("size_a") + F.col("size_b")
-    smaller = side("a").where(enough("a", 2 * F.col("size_a")))
+                    "id": np.repeat(some["id"].to_numpy(), n), "size": size, "element": np.concatenate(firsts),
+                    # With a small margin for rounding.
+                    "reach": (size - place + 1e-6) * (1 + least) / least - size})
+
+    return materialise(sets.select("id", "bag").mapInPandas(first, "id long, size long, element long, reach double"))
+
+
+def _sides(first: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``first_elements`` as the smaller and as the larger set of a pair, with their present roots.
+
+    The smaller set of a pair needs still fewer elements.
+    """
+    placed = first.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    side = lambda x: placed.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "root", "size", "reach")])
+    return side("a").where("reach_a >= size_a"), side("b")
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
     ordered = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
-    return (of_different_groups(smaller, side("b"))
-            .where(ordered & enough("a", both) & enough("b", both))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    return joined.where(ordered).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
+def pairs_with_smallest(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that may be similar enough, of the smallest set that has an element and each other one.
+
+    There are no more of them than rows in ``first``, and their links unite most groups
+    that belong together.
+    """
+    smaller, larger = _sides(first, roots)
+    smallest = (smaller.groupBy("element").agg(F.min(F.struct("size_a", "id_a", "root_a", "reach_a")).alias("set"))
+                .select("element", "set.*"))
+    return _pairs(smallest.join(larger, "element").where("root_a <> root_b AND size_a <= reach_b AND size_b <= reach_a"))
+
+
+def similar_pairs(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of sets with different roots that may be similar enough."""
+    return _pairs(of_different_groups(*_sides(first, roots), sized=True))
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -277,10 +310,14 @@ def _grouped(docs: DataFrame, least: float) -> DataFrame:
     roots = groups_of(links)
     placed = met.select("id", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = materialise(placed.join(split, "bucket", "left_semi").select("id", "root").distinct())
+    apart = materialise(placed.join(split, "bucket", "left_semi").select("id").distinct())
     if not apart.isEmpty():
-        found = _verified(similar_pairs(apart.join(sets, "id"), least), sets, least)
-        roots = groups_of(links.union(found))
+        first = first_elements(apart.join(sets, "id"), least)
+        for pairs in (pairs_with_smallest, similar_pairs):
+            found = materialise(_verified(pairs(first, roots), sets, least))
+            if not found.isEmpty():
+                links = links.union(found)
+                roots = groups_of(links)
     grouped = (contents.join(roots, "id", "left")
                .select("content", F.coalesce("root", "id").alias("group_id")))
     nameless = docs.where("doc_id IS NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("doc_id").alias("group_id"), F.lit(True).alias("is_first"))
