@@ -28,6 +28,12 @@ def test_staging_limits_before_the_shuffle(spark):
     assert "Partial" in text and "WindowGroupLimit" in text
 
 
+def test_gaps_stage_the_bars_once(spark):
+    from marketbars.plans import feeds
+    # The staged bars are gone from the plan, as the gaps are found in the stored summary.
+    assert "WindowGroupLimit" not in plan_text(feeds.month_gaps(spark, tables_dir("sf0.001")))
+
+
 def test_month_reads_prune_summary_partitions(spark):
     wh = Warehouse(spark, scratch_dir(spark, "plan"))
     drop = make_drop(spark, rows_for_days())
