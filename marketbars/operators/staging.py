@@ -23,7 +23,7 @@ def survivor_order(columns=STAGED_COLUMNS) -> list:
     return [rank for _, rank in ranks[:last + 1]]
 
 
-def stage_bars(keyed: DataFrame, by: tuple[str, ...] = (), columns=STAGED_COLUMNS) -> DataFrame:
+def stage_bars(keyed: DataFrame, by: tuple[str, ...] = (), columns=STAGED_COLUMNS, in_order: bool = False) -> DataFrame:
     """Keep one row per ``key`` and drop the trade count.
 
     Rows sharing a key differ at most in ISIN letter case, prices, volume and
@@ -38,10 +38,18 @@ def stage_bars(keyed: DataFrame, by: tuple[str, ...] = (), columns=STAGED_COLUMN
 
     Columns ``by`` tell several sets of bars apart, each staged on its own.  With
     fewer ``columns``, the same rows survive and what those do not need is not moved.
+
+    Bars ``in_order``, as the raw table keeps them, are not sorted before the shuffle.
+    They are dealt out by security and day instead of by minute, so that neighbours stay
+    together and compress to half the bytes; copies among them take hardly any.
     """
     security, *minute = key_parts()
     w = Window.partitionBy(*by, "_security", *minute).orderBy(*survivor_order(columns))
-    return (keyed.withColumn("_security", security)
+    bars = keyed.withColumn("_security", security)
+    if in_order:
+        needed = [c for c in (*by, "isin", "date", "time", *STAGED_COLUMNS) if c != "key"]
+        bars = bars.select("_security", *dict.fromkeys(needed)).repartition(*by, "_security", "date")
+    return (bars
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .select(*by, *[record_key().alias(c) if c == "key" else c for c in columns]))

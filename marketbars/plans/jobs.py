@@ -79,7 +79,7 @@ def refresh_models(wh: Warehouse) -> bool:
     is NULL.  The whole summary is replaced because a late day changes each
     security's next row, which may sit in any later month.
     """
-    null_isin = wh.replace_staged(staging.stage_bars(wh.raw()))
+    null_isin = wh.replace_staged(staging.stage_bars(wh.raw(), in_order=True))
     if null_isin:
         return False
     wh.replace_summary(daily.daily_summary(wh.staged()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,23 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+# Bars are stored in some 20 bytes each, and a task that sorts them needs over ten times that.
+SORTED_SPLIT_BYTES = 32 << 20
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession):
+    """Within it, files are read in parts small enough for a task to sort in memory."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SORTED_SPLIT_BYTES:
+        spark.conf.set(name, str(SORTED_SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -31,13 +31,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, root: str, column: str, values: list) -> set:
+def replace_partitions(df: DataFrame, root: str, column: str, values: list, gather: bool = True) -> set:
     """Writes ``df`` partitioned by ``column`` and replaces the partitions of all
     ``values``: those without rows now are left empty, others stay as they are.
-    Returns the values that have rows, as texts."""
+    Returns the values that have rows, as texts.  Without ``gather``, each task writes the rows it holds."""
     seen = Observation("partitions")
     # Observed last: where Spark finds an exchange empty, it drops what came before.
-    (rebalanced(df, column)
+    ((rebalanced(df, column) if gather else df)
      .observe(seen, F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("written"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC).partitionBy(column).parquet(root))
     written = set(seen.get["written"] or [])

@@ -30,6 +30,7 @@ from marketbars.operators.bars import REJECT_OUTPUT
 from marketbars.operators.daily import with_month
 from marketbars.schema import (LEDGER_SCHEMA, RAW_COLUMNS, RAW_LINE_SCHEMA, STAGED_COLUMNS,
                                SUMMARY_COLUMNS)
+from marketbars.session import sortable_splits
 from marketbars.sources.control_files import append_ledger_csv, read_ledger_csv
 from marketbars.sources.partitions import CODEC, rebalanced, replace_partitions
 
@@ -59,10 +60,14 @@ def _compact(keyed: DataFrame) -> DataFrame:
     """Raw rows gathered by load day, with bars of a security together.
 
     They get their record keys after the exchange, as hashes are most of a row's bytes.
+    They are sorted before it too, as a security's texts compress well side by side.
     """
     columns = [c for c in RAW_COLUMNS if c != "key"]
-    return (rebalanced(keyed.select(*columns), "load_date")
-            .sortWithinPartitions("load_date", "isin", "date", "time")
+    order = ["load_date", "isin", "date", "time"]
+    # Spark would drop a sort that another one follows, unless something is observed in between.
+    ordered = keyed.select(*columns).sortWithinPartitions(*order).observe("ordered_bars", F.count(F.lit(1)).alias("n"))
+    return (rebalanced(ordered, "load_date")
+            .sortWithinPartitions(*order)
             .select(record_key().alias("key"), *columns))
 
 
@@ -92,9 +97,10 @@ class Warehouse:
         """Appends keyed rows (no duplicate check); returns the rows written,
         counted while writing."""
         seen = Observation("raw_append")
-        # Observed last: where Spark finds an exchange empty, it drops what came before.
-        (_compact(keyed).observe(seen, F.count(F.lit(1)).alias("n"))
-         .write.mode("append").option("compression", CODEC).partitionBy("load_date").parquet(self.path("raw")))
+        with sortable_splits(self.spark):
+            # Observed last: where Spark finds an exchange empty, it drops what came before.
+            (_compact(keyed).observe(seen, F.count(F.lit(1)).alias("n"))
+             .write.mode("append").option("compression", CODEC).partitionBy("load_date").parquet(self.path("raw")))
         return int(seen.get["n"])
 
     def append_rejects(self, rejects: DataFrame) -> None:
@@ -144,16 +150,21 @@ class Warehouse:
         """Replaces the whole staged table; returns how many written rows have a
         NULL ISIN, counted while writing (the staging test needs no extra pass)."""
         seen = Observation("staged_rebuild")
-        (staged.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month"))
-         .observe(seen, F.count_if(F.col("isin").isNull()).alias("null_isin"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", CODEC)
-         .partitionBy("month").parquet(self.path("staged")))
+        with sortable_splits(self.spark):
+            (staged.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month"))
+             .observe(seen, F.count_if(F.col("isin").isNull()).alias("null_isin"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", CODEC)
+             .partitionBy("month").parquet(self.path("staged")))
         return int(seen.get["null_isin"])
 
     def overwrite_staged_months(self, rows: DataFrame, months: list) -> None:
-        """Replaces the month partitions ``months`` with ``rows``."""
-        replace_partitions(rows.select(*STAGED_COLUMNS).withColumn("month", F.trunc("date", "month")),
-                           self.path("staged"), "month", months)
+        """Replaces the month partitions ``months`` with ``rows``, which get their record keys here.
+
+        Stored rows lie together by month already, so they are written where they are read.
+        """
+        keyed = rows.select(*[record_key().alias(c) if c == "key" else c for c in STAGED_COLUMNS])
+        with sortable_splits(self.spark):
+            replace_partitions(keyed.withColumn("month", F.trunc("date", "month")), self.path("staged"), "month", months, gather=False)
 
     # summary ------------------------------------------------------------
 

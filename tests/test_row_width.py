@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import bars, daily, quality, staging
-from marketbars.plans import corrections, jobs
+from marketbars.plans import corrections, jobs, merges
+from marketbars.sources.warehouse import _compact
 from tests.test_bars_and_summary import LINE_SCHEMA, line
 from tests.test_load_jobs import D1, D2, make_drop, rows_for_days, warehouse
 
@@ -51,3 +52,22 @@ def test_duplicate_summary_moves_no_hashes(spark):
     found = quality.duplicate_summary(bars.keyed_bars(bars.parse_bars(spark.createDataFrame(rows, LINE_SCHEMA))))
     assert "sha1" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r)[1:] for r in found.collect()] == [(6, 3, 1, 2)]
+
+
+def test_rebuild_moves_neighbouring_bars_together(spark):
+    # Invented bars: two letter cases of one key, a repeat, and bars without ISIN or date.
+    rows = [line("A", "2022-03-01", "08:00", 10.0, 5), line("a", "2022-03-01", "08:00", 9.0, 6), line("A", "2022-03-01", "09:00", 11.0),
+            line("A", "2022-03-01", "09:00", 11.0), line(None, "2022-03-01", "08:00", 1.0), line("B", None, "08:00", 1.0)]
+    keyed = bars.keyed_bars(bars.parse_bars(spark.createDataFrame(rows, LINE_SCHEMA)))
+    staged = staging.stage_bars(keyed, in_order=True)
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    exchanges = [part for part in plan.splitlines() if "Exchange" in part]
+    assert len(exchanges) == 1 and "time" not in exchanges[0]
+    assert sorted(map(str, staged.collect())) == sorted(map(str, staging.stage_bars(keyed).collect()))
+    assert staged.count() == 4
+
+
+def test_raw_rows_are_ordered_before_they_are_moved(spark):
+    lines = spark.createDataFrame(rows_for_days(), LINE_SCHEMA)
+    plan = _compact(bars.keyed_bars(bars.parse_bars(lines)))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan.split("Exchange")[0] and "Sort [" in plan.split("Exchange")[1]
