@@ -71,3 +71,17 @@ def test_raw_rows_are_ordered_before_they_are_moved(spark):
     lines = spark.createDataFrame(rows_for_days(), LINE_SCHEMA)
     plan = _compact(bars.keyed_bars(bars.parse_bars(lines)))._jdf.queryExecution().executedPlan().toString()
     assert "Sort [" in plan.split("Exchange")[0] and "Sort [" in plan.split("Exchange")[1]
+
+
+def test_merge_stores_no_hashes(spark, monkeypatch):
+    wh, drop = warehouse(spark, "t-merge-width"), make_drop(spark, rows_for_days())
+    jobs.backfill(wh, drop, [(D1, "2022-03"), (D2, "2022-03")])
+    kept, store = [], merges.stored
+    monkeypatch.setattr(merges, "stored", lambda df: kept.append(df) or store(df))
+    # An invented bar of the second day.
+    new = spark.createDataFrame([line("C", "2022-03-02", "08:00", 7.0, 2, file="2022-03-02/c.csv")], LINE_SCHEMA)
+    merges.upsert_day(wh, bars.keyed_bars(bars.parse_bars(new)))
+    assert "key" not in kept[0].columns
+    assert wh.staged().groupBy("date").count().orderBy("date").collect() == [(D1, 3), (D2, 2)]
+    expected = staging.stage_bars(wh.staged()).select("key", "isin")
+    assert sorted(wh.staged().select("key", "isin").collect()) == sorted(expected.collect())
