@@ -91,7 +91,7 @@ def audit_summary(wh: Warehouse, standing: DataFrame) -> DataFrame:
 
     Nothing is written.  There are no rows if the rebuilt staged bars fail their test.
     """
-    staged = staging.stage_bars(wh.raw(), columns=daily.INPUT_COLUMNS)
+    staged = staging.stage_bars(wh.raw(), columns=daily.INPUT_COLUMNS, in_order=True)
     found = changes.compare_by_month(standing, daily.daily_summary(staged))
     return found if staging.would_pass(wh.raw()) else found.limit(0)
 

@@ -375,4 +375,4 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a summary that missed every late correction differs from a full rebuild, month by month."""
     wh = seeded_warehouse(spark, tables_dir, "audit", with_ledger=False)
     punctual = wh.raw().where(F.col("date") == F.col("load_date"))
-    return jobs.audit_summary(wh, daily_summary(staging.stage_bars(punctual, columns=INPUT_COLUMNS)))
+    return jobs.audit_summary(wh, daily_summary(staging.stage_bars(punctual, columns=INPUT_COLUMNS, in_order=True)))
