@@ -278,7 +278,7 @@ def upsert_staged_after_load(spark: SparkSession, tables_dir: str,
     inserts or replaces."""
     tables = MarketTables(spark, tables_dir)
     wh = seeded_warehouse(spark, tables_dir, "upsert-staged", with_ledger=False)
-    wh.replace_staged(staging.stage_bars(wh.raw()))
+    wh.replace_staged(staging.stage_bars(wh.raw(), in_order=True))
     changes = merges.staged_changes(wh, _new_day_rows(tables, day)).checkpoint()
     merges.merge_staged(wh, changes)
     return changes
