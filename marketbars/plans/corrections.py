@@ -42,7 +42,7 @@ def load_late_files(wh: Warehouse, drop: Drop) -> Optional[DataFrame]:
         return None
     days = [r.day for r in late.select(folder_day("path").alias("day")).distinct().collect()]
     jobs.append_day(wh, drop.lines_of_files(late, days))
-    if wh.replace_staged(staging.stage_bars(wh.raw())):
+    if wh.replace_staged(staging.stage_bars(wh.raw(), in_order=True)):
         return None
     found = _update_summary(wh)
     wh.mark_files_loaded(late)
@@ -65,7 +65,7 @@ def withdraw_day(wh: Warehouse, day) -> Optional[DataFrame]:
     if not staging.would_pass(rest):
         return None
     wh.delete_day(day)
-    wh.replace_staged(staging.stage_bars(wh.raw()))
+    wh.replace_staged(staging.stage_bars(wh.raw(), in_order=True))
     found = _update_summary(wh)
     wh.forget_day(day)
     return found
